@@ -44,9 +44,9 @@ def parse_cell(c: Column | str) -> Column:
 
 
 def is_bad_cell(c: Column | str) -> Column:
-    """Non-empty cell (after trimming) that the number rule rejects."""
+    """Non-empty cell (after trimming) that the number rule rejects; never null."""
     text = strip_ws(c)
-    return (F.length(text) > 0) & parse_cell(c).isNull()
+    return F.coalesce((F.length(text) > 0) & parse_cell(c).isNull(), F.lit(False))
 
 
 def respondent_key(c: Column | str) -> Column:

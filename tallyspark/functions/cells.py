@@ -30,21 +30,39 @@ def is_number_text(c: Column | str) -> Column:
     return strip_ws(c).rlike(NUMBER_PATTERN)
 
 
+def _parse_sql(name: str) -> str:
+    c = "`" + name.replace("`", "``") + "`"
+    text = f"regexp_replace({c}, r'{_EDGE_SPACE}', '')"
+    value = f"try_cast({text} AS DOUBLE)"
+    return (
+        f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('Infinity') "
+        f"THEN {value} END"
+    )
+
+
 def parse_cell(c: Column | str) -> Column:
     """Parse one exported answer cell to a double, anything else to null.
 
     ``' 2'``, ``'02'``, ``'2.0'`` and ``'1e0'`` are numbers; ``'1,5'``, ``'x'``,
     ``'NaN'``, blanks and full-width digits are not.  Non-finite results
-    (an exponent out of range) are null as well.
+    (an exponent out of range) are null as well.  A column given by name is
+    parsed through one SQL expression, which keeps plans over dozens of
+    answer columns quick to build.
     """
+    if isinstance(c, str):
+        return F.expr(_parse_sql(c))
     text = strip_ws(c)
     value = text.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    finite = F.abs(value) < float("inf")
     return F.when(text.rlike(NUMBER_PATTERN) & finite, value)
 
 
 def is_bad_cell(c: Column | str) -> Column:
     """Non-empty cell (after trimming) that the number rule rejects; never null."""
+    if isinstance(c, str):
+        col = "`" + c.replace("`", "``") + "`"
+        text = f"regexp_replace({col}, r'{_EDGE_SPACE}', '')"
+        return F.expr(f"coalesce(length({text}) > 0 AND ({_parse_sql(c)}) IS NULL, false)")
     text = strip_ws(c)
     return F.coalesce((F.length(text) > 0) & parse_cell(c).isNull(), F.lit(False))
 

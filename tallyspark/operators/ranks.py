@@ -66,30 +66,50 @@ def pair_counts(
     )
 
 
+def with_midranks(counts: DataFrame, keys: Sequence[str], value: str, n: str = "n", prefix: str = ""):
+    """Add ``<prefix>t``, ``<prefix>below`` and ``<prefix>rank`` to count rows.
+
+    Rows are (keys..., value, ..., n) and a value may occur on several rows
+    (one per group).  t is the value's total count and below the count of
+    smaller values, both from windows partitioned by the keys, so a table
+    already partitioned by the keys needs no further exchange.
+    """
+    same = Window.partitionBy(*keys, value)
+    upto = Window.partitionBy(*keys).orderBy(value).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    t = F.sum(n).over(same).cast("double")
+    cum = F.sum(n).over(upto).cast("double")
+    return (
+        counts.withColumn(f"{prefix}t", t)
+        .withColumn(f"{prefix}below", cum - F.col(f"{prefix}t"))
+        .withColumn(f"{prefix}rank", F.col(f"{prefix}below") + (F.col(f"{prefix}t") + 1.0) / 2.0)
+    )
+
+
 def spearman_from_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spearman's rho per (by..., var_x, var_y) from :func:`pair_counts`.
 
-    rho is null when fewer than two rows are paired or either side is
-    constant; a variable paired with itself gives exactly 1 when defined.
-    All arithmetic is on doubles, so large counts cannot overflow.
+    The pair counts are partitioned once by the pair keys; the midranks of
+    both margins are windows over that partitioning and the final sums an
+    aggregate over it, so no further exchange is needed.  rho is null when
+    fewer than two rows are paired or either side is constant; a variable
+    paired with itself gives exactly 1 when defined.  All arithmetic is on
+    doubles, so large counts cannot overflow.
     """
     keys = [*by, "var_x", "var_y"]
-    rx = midranks(pairs, keys, "x").select(*keys, "x", F.col("midrank").alias("rx"), F.col("t").alias("tx"))
-    ry = midranks(pairs, keys, "y").select(*keys, "y", F.col("midrank").alias("ry"), F.col("t").alias("ty"))
-    totals = pairs.groupBy(*keys).agg(F.sum("n").cast("double").alias("total_n"))
-    centre = (F.col("total_n") + 1.0) / 2.0
-    vx = rx.join(totals, keys).groupBy(*keys).agg(
-        F.sum(F.col("tx") * (F.col("rx") - centre) * (F.col("rx") - centre)).alias("vx")
-    )
-    vy = ry.join(totals, keys).groupBy(*keys).agg(
-        F.sum(F.col("ty") * (F.col("ry") - centre) * (F.col("ry") - centre)).alias("vy")
-    )
-    joined = pairs.join(rx, [*keys, "x"]).join(ry, [*keys, "y"]).join(totals, keys)
-    cov = joined.groupBy(*keys).agg(
+    parted = pairs.repartition(*keys) if keys else pairs.repartition(1)
+    ranked = with_midranks(with_midranks(parted, keys, "x", prefix="x_"), keys, "y", prefix="y_")
+    total = F.sum("n").over(Window.partitionBy(*keys)).cast("double")
+    centred = ranked.withColumn("total_n", total).withColumn("centre", (F.col("total_n") + 1.0) / 2.0)
+    dx = F.col("x_rank") - F.col("centre")
+    dy = F.col("y_rank") - F.col("centre")
+    out = centred.groupBy(*keys).agg(
         F.first("total_n").alias("total_n"),
-        F.sum(F.col("n") * (F.col("rx") - centre) * (F.col("ry") - centre)).alias("cov"),
+        F.sum(F.col("n") * dx * dy).alias("cov"),
+        F.sum(F.col("n") * dx * dx).alias("vx"),
+        F.sum(F.col("n") * dy * dy).alias("vy"),
     )
-    out = cov.join(vx, keys).join(vy, keys)
     defined = (F.col("total_n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     rho = F.when(
         defined,

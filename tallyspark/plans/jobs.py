@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import quality, ranks, respondents, segments, significance, tabulate
 from tallyspark.plans import reports
-from tallyspark.session import new_output_dir
+from tallyspark.session import materialize, new_output_dir
 from tallyspark.sources import codebooks, exports, files
 from tallyspark.sources.tables import Survey
 from tallyspark.spec import DEFAULT, Questionnaire
@@ -433,9 +433,11 @@ class _Tests:
         self.by = by
         rating = spec.items(s.columns, spec.rating_battery)
         ticks = spec.items(s.columns, spec.fulfilment_battery)
-        self.stats = significance.level_stats(significance.level_sizes(s.clean, by, spec), by)
-        self.counts = significance.rank_counts(s.clean, rating, by, spec)
-        self.ticks = significance.tick_counts(s.clean, ticks, by, spec)
+        counts = materialize(significance.answer_counts(s.clean, [*rating, *ticks], by, spec))
+        sizes = significance.level_sizes(counts, rating[0], by)
+        self.stats = significance.level_stats(sizes, by)
+        self.counts = significance.rank_counts(counts, rating)
+        self.ticks = significance.tick_counts(counts, ticks, by, spec)
 
     def mann_whitney(self) -> DataFrame:
         return significance.mann_whitney(self.counts, self.stats, self.by)

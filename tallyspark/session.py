@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +31,11 @@ def build_session(master: str | None = None, app_name: str = "tallyspark", **con
     return builder.getOrCreate()
 
 
+def _ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -40,6 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        _ensure_checkpoint_dir(spark, configured.rstrip("/"))
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -57,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder path below the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/tallyspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the shared checkpoint folder.
+
+    Used for count tables that several branches of one analysis read: the
+    rows are computed once, the branches read the written copy, and a lost
+    executor does not force the scan of the raw exports to run again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -30,12 +30,16 @@ def is_number_text(c: Column | str) -> Column:
     return strip_ws(c).rlike(NUMBER_PATTERN)
 
 
+# The same rule with surrounding white space allowed, for one-pass matching;
+# Spark's cast from text to double trims that white space itself.
+_PADDED_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
+
+
 def _parse_sql(name: str) -> str:
     c = "`" + name.replace("`", "``") + "`"
-    text = f"regexp_replace({c}, r'{_EDGE_SPACE}', '')"
-    value = f"try_cast({text} AS DOUBLE)"
+    value = f"try_cast({c} AS DOUBLE)"
     return (
-        f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('Infinity') "
+        f"CASE WHEN {c} RLIKE r'{_PADDED_NUMBER}' AND abs({value}) < double('Infinity') "
         f"THEN {value} END"
     )
 
@@ -61,8 +65,7 @@ def is_bad_cell(c: Column | str) -> Column:
     """Non-empty cell (after trimming) that the number rule rejects; never null."""
     if isinstance(c, str):
         col = "`" + c.replace("`", "``") + "`"
-        text = f"regexp_replace({col}, r'{_EDGE_SPACE}', '')"
-        return F.expr(f"coalesce(length({text}) > 0 AND ({_parse_sql(c)}) IS NULL, false)")
+        return F.expr(f"coalesce({col} RLIKE r'\\S' AND ({_parse_sql(c)}) IS NULL, false)")
     text = strip_ws(c)
     return F.coalesce((F.length(text) > 0) & parse_cell(c).isNull(), F.lit(False))
 

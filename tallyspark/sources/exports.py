@@ -32,7 +32,10 @@ def clean_responses(export_rows: DataFrame, spec: Questionnaire = DEFAULT) -> Da
     typed = export_rows.where(F.col("row_no") > 1).select(
         *spec.meta_columns, *[parse_cell(c).alias(c) for c in numeric], *text
     )
-    return typed.dropDuplicates(KEY)
+    # survey_code is equal within copies, so keying on it as well changes
+    # nothing but keeps the aggregate buffers fixed-width: analyses that do
+    # not read the other text columns get a hash aggregate, not a sort.
+    return typed.dropDuplicates([*KEY, "survey_code"]).select(*typed.columns)
 
 
 def cohort_of(spec: Questionnaire = DEFAULT) -> Column:
@@ -106,9 +109,8 @@ def export_quality(
         bad.alias("bad"),
         parse_cell(spec.screener).isNull().alias("no_screener"),
     )
-    rows = per_row.groupBy(*KEY).agg(
+    rows = per_row.groupBy(*KEY, "survey_code").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max("survey_code").alias("survey_code"),
         F.max("bad").alias("bad"),
         F.max("no_screener").alias("no_screener"),
     )

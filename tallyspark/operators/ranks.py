@@ -131,19 +131,17 @@ def spearman_pair(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame
 def spearman_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Full ordered-pair matrix after listwise deletion of incomplete rows.
 
-    Only the upper triangle (with the diagonal) is counted; the lower one is
-    its mirror image.
+    Only the upper triangle (with the diagonal) is counted; each of its rows
+    is emitted in both orientations, so the plan has a single branch.
     """
     complete = df
     for c in columns:
         complete = complete.where(F.col(c).isNotNull())
     upper = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i, len(columns))]
     half = spearman_from_counts(pair_counts(complete, upper, by), by)
-    mirror = half.where(F.col("var_x") != F.col("var_y")).select(
-        *by,
-        F.col("var_y").alias("var_x"),
-        F.col("var_x").alias("var_y"),
-        "n",
-        "rho",
+    same = F.struct(F.col("var_x").alias("a"), F.col("var_y").alias("b"))
+    swapped = F.struct(F.col("var_y").alias("a"), F.col("var_x").alias("b"))
+    both = F.when(F.col("var_x") == F.col("var_y"), F.array(same)).otherwise(F.array(same, swapped))
+    return half.select(*by, F.explode(both).alias("o"), "n", "rho").select(
+        *by, F.col("o.a").alias("var_x"), F.col("o.b").alias("var_y"), "n", "rho"
     )
-    return half.unionByName(mirror)

@@ -59,6 +59,28 @@ def decode(
     return joined.drop("_dv", "_dc", "_key")
 
 
+def answer_labels(
+    questions: DataFrame, values: DataFrame, aliases: DataFrame, spec: Questionnaire = DEFAULT
+) -> DataFrame:
+    """Display label of every labelled code of the tabulated questions.
+
+    Built from the codebooks alone: (var, code, answer), where answer is the
+    meaning after its group prefix, aliased, and a row with a null code
+    carries the variable's label for unmapped answers.
+    """
+    qs = questions.select(F.col("var_name").alias("var")).distinct()
+    coded = values.select(
+        F.col("var_name").alias("var"), "code", after_prefix("meaning").alias("text")
+    ).join(qs, "var", "left_semi")
+    missing = qs.select(
+        "var",
+        F.lit(None).cast("double").alias("code"),
+        after_prefix(F.lit(spec.missing_label)).alias("text"),
+    )
+    labels = coded.unionByName(missing)
+    return apply_aliases(labels, "var", "text", aliases, "answer").select("var", "code", "answer")
+
+
 def frequencies(
     counts: DataFrame,
     questions: DataFrame,
@@ -70,21 +92,30 @@ def frequencies(
     """Frequency table per (by..., var, answer) on each question's routed base.
 
     ``counts`` comes from :func:`value_counts`; ``questions`` lists the
-    variables to tabulate (column ``var_name``).  Unmapped codes become the
-    missing label; labels lose their group prefix and are aliased; equal
-    labels are summed.  pct is n / base * 100, two places, half to even;
-    position ranks answers by n descending, then label.
+    variables to tabulate (column ``var_name``).  A blank answer takes the
+    label of the missing code when that code is labelled; other unmapped
+    codes take the missing label.  Labels lose their group prefix and are
+    aliased; equal labels are summed.  The label table comes from the
+    codebooks only, so the counts feed a single branch of the plan.  pct is
+    n / base * 100, two places, half to even; position ranks answers by n
+    descending, then label.
     """
-    chosen = counts.join(
-        questions.select(F.col("var_name").alias("var")).distinct(), "var", "left_semi"
+    labels = answer_labels(questions, values, aliases, spec)
+    coded = labels.where(F.col("code").isNotNull()).select(
+        F.col("var").alias("_lv"), F.col("code").alias("_lc"), F.col("answer").alias("_coded")
+    )
+    fallback = labels.where(F.col("code").isNull()).select(
+        F.col("var").alias("_fv"), F.col("answer").alias("_missing")
     )
-    based = chosen.where(routed(F.col("var"), F.col("cohort"), spec))
-    decoded = decode(based, values, spec)
-    labelled = decoded.withColumn(
-        "_text", after_prefix(F.coalesce("meaning", F.lit(spec.missing_label)))
+    based = counts.where(routed(F.col("var"), F.col("cohort"), spec))
+    key = F.coalesce(F.col("value"), F.lit(spec.missing_code))
+    decoded = based.join(fallback, F.col("var") == F.col("_fv"), "inner").join(
+        coded, (F.col("var") == F.col("_lv")) & (key == F.col("_lc")), "left"
+    )
+    answer = F.coalesce("_coded", "_missing")
+    per_answer = decoded.groupBy(*by, "var", answer.alias("answer")).agg(
+        F.sum("n").cast("long").alias("n")
     )
-    aliased = apply_aliases(labelled, "var", "_text", aliases, "answer")
-    per_answer = aliased.groupBy(*by, "var", "answer").agg(F.sum("n").cast("long").alias("n"))
     table = Window.partitionBy(*by, "var")
     with_base = per_answer.withColumn("base", F.sum("n").over(table).cast("long"))
     return with_base.select(
@@ -232,13 +263,12 @@ def merged_multi_response(
     categories without ticks rows keep null n and pct.
     """
     rows = multi.where(F.col("battery").isin(list(batteries)))
-    stripped = display.select(F.col("var_name").alias("item"), "stripped")
-    labelled = rows.join(stripped, "item", "left").withColumn(
+    names = display.select(F.col("var_name").alias("item"), "stripped", F.col("display").alias("_aliased"))
+    labelled = rows.join(names, "item", "left").withColumn(
         "stripped", F.coalesce("stripped", "item")
-    )
-    aliased = apply_aliases(labelled, "item", "stripped", aliases, "_aliased")
+    ).withColumn("_aliased", F.coalesce("_aliased", "stripped"))
     marker = spec.other_marker
-    pooled = aliased.withColumn(
+    pooled = labelled.withColumn(
         "label",
         F.when(F.col("stripped").contains(marker), F.lit(marker)).otherwise(F.col("_aliased")),
     )

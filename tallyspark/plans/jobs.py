@@ -191,7 +191,8 @@ def ordinal_summaries(spark: SparkSession, folder: str, spec: Questionnaire = DE
 
 
 def _full_scale(s: Survey) -> DataFrame:
-    return tabulate.full_scale_distribution(_frequencies(s, s.clean, WAVE), s.category_order, WAVE)
+    freq = materialize(_frequencies(s, s.clean, WAVE))
+    return tabulate.full_scale_distribution(freq, s.category_order, WAVE)
 
 
 def full_scale_distribution(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
@@ -232,14 +233,14 @@ def _merged(s: Survey, multi: DataFrame) -> DataFrame:
 def merged_multi_response(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Multi-response tables with equal labels summed and other options pooled."""
     s = Survey(spark, folder, spec)
-    return _merged(s, _multi(s, list(spec.merged_batteries), WAVE))
+    return _merged(s, materialize(_multi(s, list(spec.merged_batteries), WAVE)))
 
 
 def describe_survey(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """The full descriptive report, written as one CSV per wave and variable."""
     s = Survey(spark, folder, spec)
     singles = _frequencies(s, s.clean, WAVE)
-    multi = _multi(s, [*spec.report_batteries, *spec.merged_batteries], WAVE)
+    multi = materialize(_multi(s, [*spec.report_batteries, *spec.merged_batteries], WAVE))
     report = reports.describe_survey(
         singles,
         multi.where(F.col("battery").isin(list(spec.report_batteries))),
@@ -274,7 +275,7 @@ def top_box_scores(spark: SparkSession, folder: str, spec: Questionnaire = DEFAU
 def _comparison(s: Survey, by: list[str]) -> DataFrame:
     spec = s.spec
     batteries = [spec.rating_battery, spec.priority_battery, spec.fulfilment_battery]
-    tallies = _tallies(s, batteries, by)
+    tallies = materialize(_tallies(s, batteries, by))
     top = tabulate.top_box_scores(tallies, s.display, spec.rating_battery, by, spec)
     cases = tabulate.percent_of_cases(
         tallies, s.display, [spec.priority_battery, spec.fulfilment_battery], by, spec
@@ -320,7 +321,7 @@ def _labelled_segments(s: Survey, by: list[str]) -> DataFrame:
     rating = spec.items(s.columns, spec.rating_battery)
     ticks = spec.items(s.columns, spec.fulfilment_battery)
     tallies = segments.segment_tallies(s.clean, rating, ticks, by, spec)
-    return segments.level_labels(tallies, s.values, by)
+    return materialize(segments.level_labels(tallies, s.values, by))
 
 
 def top_box_by_segment(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
@@ -522,13 +523,13 @@ def pooled_segment_tests(spark: SparkSession, folder: str, spec: Questionnaire =
 
 def effect_matrix(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Item by segment effect sizes, a test that did not run shown as zero."""
-    tests = _Tests(Survey(spark, folder, spec), WAVE).all()
+    tests = materialize(_Tests(Survey(spark, folder, spec), WAVE).all())
     return significance.effect_matrix(tests, WAVE)
 
 
 def p_value_matrix(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Item by segment p-values, missing where a test did not run."""
-    tests = _Tests(Survey(spark, folder, spec), WAVE).all()
+    tests = materialize(_Tests(Survey(spark, folder, spec), WAVE).all())
     return significance.p_value_matrix(tests, WAVE)
 
 

@@ -56,20 +56,15 @@ def wave_trend(top_box: DataFrame, survey_waves: DataFrame) -> DataFrame:
     joined = top_box.join(waves, "survey_code", "inner")
     order = Window.partitionBy("item").orderBy("field_start", "survey_code")
     ranked = joined.withColumn("wave_order", F.row_number().over(order).cast("int"))
-    previous = ranked.select(
-        "item",
-        (F.col("wave_order") + 1).alias("wave_order"),
-        F.col("pct").alias("_previous"),
-    )
-    out = ranked.join(previous, ["item", "wave_order"], "left")
-    return out.select(
+    previous = F.lag("pct").over(order)
+    return ranked.select(
         "item",
         "survey_code",
         "feature",
         "field_start",
         "wave_order",
         "pct",
-        (F.col("pct") - F.col("_previous")).alias("change"),
+        (F.col("pct") - previous).alias("change"),
     )
 
 

@@ -6,7 +6,7 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A cell is a number when, after trimming white space, it is an optional sign,
@@ -35,8 +35,12 @@ def is_number_text(c: Column | str) -> Column:
 _PADDED_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _parse_sql(name: str) -> str:
-    c = "`" + name.replace("`", "``") + "`"
+    c = _quoted(name)
     value = f"try_cast({c} AS DOUBLE)"
     return (
         f"CASE WHEN {c} RLIKE r'{_PADDED_NUMBER}' AND abs({value}) < double('Infinity') "
@@ -44,6 +48,46 @@ def _parse_sql(name: str) -> str:
     )
 
 
+def _number_or_flag_sql(name: str) -> str:
+    # The matched cell cast to double, which is infinite when an exponent is
+    # out of range; a non-empty cell that does not match becomes NaN.
+    c = _quoted(name)
+    return (
+        f"CASE WHEN {c} RLIKE r'{_PADDED_NUMBER}' THEN try_cast({c} AS DOUBLE) "
+        f"WHEN {c} RLIKE r'\\S' THEN double('NaN') END"
+    )
+
+
+def _finite(name: str) -> Column:
+    c = F.col(name)
+    return F.when(F.abs(c) < float("inf"), c)
+
+
+def _rejected(name: str) -> Column:
+    c = F.col(name)
+    return F.coalesce(~(F.abs(c) < float("inf")), F.lit(False))
+
+
+def parse_columns(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` as they are plus every column of ``names`` parsed by :func:`parse_cell`.
+
+    Two projections: the first matches and casts each cell, the second turns
+    non-finite values and rejected cells into null.  The second reads each
+    value twice, so Catalyst keeps the two apart and the code generated per
+    projection stays small enough for the JIT compiler, which roughly halves
+    the cost of parsing a few dozen columns per row.
+    """
+    raw = df.select(*keep, *[F.expr(_number_or_flag_sql(c)).alias(c) for c in names])
+    return raw.select(*keep, *[_finite(c).alias(c) for c in names])
+
+
+def count_rejected(df: DataFrame, names: list[str], keep: list[str], alias: str) -> DataFrame:
+    """``keep`` plus the number of cells of ``names`` that :func:`is_bad_cell` flags."""
+    raw = df.select(*keep, *[F.expr(_number_or_flag_sql(c)).alias(c) for c in names])
+    total = sum((_rejected(c).cast("long") for c in names), F.lit(0).cast("long"))
+    return raw.select(*keep, total.alias(alias))
+
+
 def parse_cell(c: Column | str) -> Column:
     """Parse one exported answer cell to a double, anything else to null.
 
@@ -64,7 +108,7 @@ def parse_cell(c: Column | str) -> Column:
 def is_bad_cell(c: Column | str) -> Column:
     """Non-empty cell (after trimming) that the number rule rejects; never null."""
     if isinstance(c, str):
-        col = "`" + c.replace("`", "``") + "`"
+        col = _quoted(c)
         return F.expr(f"coalesce({col} RLIKE r'\\S' AND ({_parse_sql(c)}) IS NULL, false)")
     text = strip_ws(c)
     return F.coalesce((F.length(text) > 0) & parse_cell(c).isNull(), F.lit(False))

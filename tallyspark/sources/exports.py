@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.cells import is_bad_cell, parse_cell
+from tallyspark.functions.cells import count_rejected, is_bad_cell, parse_cell, parse_columns
 from tallyspark.spec import DEFAULT, NO_COHORT, NON_USER, USER, Questionnaire
 
 KEY = ["export_file", "row_no"]
@@ -29,9 +29,10 @@ def clean_responses(export_rows: DataFrame, spec: Questionnaire = DEFAULT) -> Da
     cols = export_rows.columns
     numeric = spec.numeric_columns(cols)
     text = [c for c in cols if c in spec.text_columns]
-    typed = export_rows.where(F.col("row_no") > 1).select(
-        *spec.meta_columns, *[parse_cell(c).alias(c) for c in numeric], *text
+    parsed = parse_columns(
+        export_rows.where(F.col("row_no") > 1), numeric, [*spec.meta_columns, *text]
     )
+    typed = parsed.select(*spec.meta_columns, *numeric, *text)
     # survey_code is equal within copies, so keying on it as well changes
     # nothing but keeps the aggregate buffers fixed-width: analyses that do
     # not read the other text columns get a hash aggregate, not a sort.
@@ -101,14 +102,16 @@ def export_quality(
     and counts them; a second, tiny aggregate rolls rows up per file.
     """
     numeric = spec.numeric_columns(export_rows.columns)
-    bad = sum((is_bad_cell(c).cast("long") for c in numeric), F.lit(0))
-    per_row = export_rows.select(
+    screened = export_rows.select(
         "export_file",
         "row_no",
         "survey_code",
-        bad.alias("bad"),
+        *numeric,
         parse_cell(spec.screener).isNull().alias("no_screener"),
     )
+    per_row = count_rejected(
+        screened, numeric, ["export_file", "row_no", "survey_code", "no_screener"], "bad"
+    )
     rows = per_row.groupBy(*KEY, "survey_code").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("bad").alias("bad"),

@@ -8,9 +8,11 @@ from tallyspark.functions.cells import (
     after_prefix,
     before_prefix,
     code_text,
+    count_rejected,
     fixed_decimals,
     is_bad_cell,
     parse_cell,
+    parse_columns,
     respondent_key,
     round_half_even,
 )
@@ -28,6 +30,20 @@ def test_parse_cell_accepts_numbers_and_rejects_the_rest(spark):
     assert got == [v for _, v in cells]
 
 
+def test_column_parsing_agrees_with_the_cell_rule(spark):
+    cells = [
+        " 2", "1 ", "02", "2.0", "1e0", "-9", "7", "+3", "1,5", "x", "NaN", "", "   ", None,
+        "２", "1d", "0x1p3", "Infinity", "-1e999", "1e999", "\t4\n", "5",
+    ]
+    df = spark.createDataFrame([(i, c, c) for i, c in enumerate(cells)], "i int, a string, b string")
+    parsed = parse_columns(df, ["a", "b"], ["i"]).orderBy("i").collect()
+    single = df.select("i", parse_cell("a").alias("p"), is_bad_cell("a").alias("bad")).orderBy("i").collect()
+    assert [r["a"] for r in parsed] == [r["p"] for r in single]
+    assert [r["b"] for r in parsed] == [r["p"] for r in single]
+    counted = count_rejected(df, ["a", "b"], ["i"], "bad").orderBy("i").collect()
+    assert [r["bad"] for r in counted] == [2 * int(r["bad"]) for r in single]
+
+
 def test_bad_cells_are_non_empty_rejects_only(spark):
     df = spark.createDataFrame([("x",), ("",), (" ",), (None,), ("3",), ("1,5",)], "c string")
     assert [r[0] for r in df.select(is_bad_cell("c")).collect()] == [True, False, False, False, False, True]

@@ -197,3 +197,21 @@ def codebook_coverage(
         "var_type",
         F.coalesce("duplicate_lines", F.lit(0)).cast("long").alias("duplicate_lines"),
     )
+
+
+def read_variable_codebook(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Variable codebook lines from text files in any of the supported encodings.
+
+    The files carry the columns line_no, var_name, label and var_type; the
+    result has the shape of the ``var_codebook`` table, so
+    :func:`variable_catalogue` applies to it unchanged.
+    """
+    from tallyspark.sources.delimited import read_delimited
+
+    lines = read_delimited(spark, paths, sep)
+    return lines.select(
+        F.col("line_no").cast("long").alias("line_no"),
+        "var_name",
+        "label",
+        "var_type",
+    ).where(F.col("line_no").isNotNull())

@@ -173,7 +173,10 @@ def single_question_frequencies(spark: SparkSession, folder: str, spec: Question
 def deduplicated_frequencies(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Frequency tables counting each respondent once per wave."""
     s = Survey(spark, folder, spec)
-    latest = respondents.latest_submission(s.clean)
+    # The row picked per respondent travels whole through the aggregate, where
+    # Catalyst cannot prune it, so only the columns the tables read go in.
+    answers = s.clean.select(*spec.meta_columns, *spec.numeric_columns(s.clean.columns))
+    latest = respondents.latest_submission(answers)
     return _frequencies(s, latest, WAVE)
 
 

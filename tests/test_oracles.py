@@ -18,6 +18,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 DIRTY = [
     "clean_responses",
     "cell_quarantine",
+    "describe_survey",
     "export_quality",
     "latest_submission",
     "resubmission_changes",

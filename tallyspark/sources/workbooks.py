@@ -1,0 +1,207 @@
+"""Landing spreadsheet exports (.xlsx) as export rows.
+
+The survey tool exports each batch of answers as a workbook: the first row
+of the first sheet names the columns, the row under it repeats the question
+texts, and every further row is one submission.  :func:`read_workbooks`
+turns a folder of such files into the ``export_rows`` shape: one row per
+spreadsheet row below the header, keyed by the file's path below the folder
+and the row's number (1 for the question-text row), every cell as text and
+then cast to the requested schema.
+
+Spark has no workbook source, so the files are read with ``binaryFile`` and
+each task unpacks its own workbooks (a workbook is a zip of XML parts) with
+the standard library inside ``mapInPandas``.  A workbook cannot be split, so
+the job spreads by file: Spark packs files into tasks by size, and the rows
+of a sheet are streamed out in chunks rather than built up whole.
+
+Cells are read as the text the sheet stores: shared strings, inline strings,
+numbers as written (``2``, ``2.5``) and booleans as ``TRUE``/``FALSE``.
+Formula results are read from their cached value; a date kept as a serial
+number stays that number.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from urllib.parse import urlparse
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+# The parsing functions travel to the Python workers by value, so executors
+# need only the standard library and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+CHUNK_ROWS = 5000
+
+
+def column_index(letters: str) -> int:
+    """Zero-based column number of a column name: A is 0, Z 25, AA 26."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n - 1
+
+
+def _text_of(node) -> str:
+    # Rich text keeps its runs in <r><t>; phonetic hints (<rPh>) are skipped.
+    parts = []
+    for child in node:
+        if child.tag == f"{_MAIN}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_MAIN}r":
+            parts.extend(t.text or "" for t in child.iter(f"{_MAIN}t"))
+    return "".join(parts)
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+    return [_text_of(si) for si in root.iter(f"{_MAIN}si")]
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    """Part name of the first sheet in workbook order."""
+    names = set(book.namelist())
+    try:
+        workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+        first = next(workbook.iter(f"{_MAIN}sheet"))
+        rel_id = first.get(f"{_REL}id")
+        rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        for rel in rels.iter(f"{_PKG_REL}Relationship"):
+            if rel.get("Id") == rel_id:
+                target = rel.get("Target")
+                part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
+                    posixpath.join("xl", target)
+                )
+                if part in names:
+                    return part
+    except (KeyError, StopIteration):
+        pass
+    sheets = sorted(n for n in names if n.startswith("xl/worksheets/") and n.endswith(".xml"))
+    if not sheets:
+        raise ValueError("workbook has no worksheet")
+    return sheets[0]
+
+
+def _cell_value(cell, shared: list[str]) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find(f"{_MAIN}is")
+        return None if node is None else _text_of(node)
+    v = cell.find(f"{_MAIN}v")
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text.strip() == "1" else "FALSE"
+    return v.text
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """(sheet row number, {column index: text}) for every row of the first sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = _shared_strings(book)
+        with book.open(_first_sheet(book)) as sheet:
+            last_row = 0
+            for _, elem in ElementTree.iterparse(sheet, events=("end",)):
+                if elem.tag != f"{_MAIN}row":
+                    continue
+                r = elem.get("r")
+                row_no = int(r) if r else last_row + 1
+                last_row = row_no
+                cells: dict[int, str] = {}
+                next_col = 0
+                for cell in elem.iter(f"{_MAIN}c"):
+                    ref = cell.get("r")
+                    col = column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
+                    next_col = col + 1
+                    value = _cell_value(cell, shared)
+                    if value is not None:
+                        cells[col] = value
+                elem.clear()
+                yield row_no, cells
+
+
+def _relative(path: str, root: str) -> str:
+    """``path`` below ``root``, comparing paths without scheme and host."""
+    base = urlparse(root).path.rstrip("/") + "/"
+    full = urlparse(path).path
+    at = full.find(base)
+    return full[at + len(base):] if at >= 0 else full
+
+
+def _workbook_frames(root: str, columns: list[str]):
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                name = _relative(path, root)
+                rows = sheet_rows(bytes(content))
+                header_row = None
+                position: dict[str, int] = {}
+                chunk: list[list] = []
+                for row_no, cells in rows:
+                    if header_row is None:
+                        header_row = row_no
+                        position = {text: col for col, text in cells.items()}
+                        continue
+                    if not cells:
+                        continue
+                    chunk.append(
+                        [name, row_no - header_row]
+                        + [cells.get(position[c]) if c in position else None for c in columns]
+                    )
+                    if len(chunk) >= CHUNK_ROWS:
+                        yield pd.DataFrame(chunk, columns=["export_file", "row_no", *columns])
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=["export_file", "row_no", *columns])
+
+    return parse
+
+
+def read_workbooks(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of the first sheet of every ``.xlsx`` file below ``root``.
+
+    ``schema`` is the wanted result, starting with ``export_file`` and
+    ``row_no``; its other fields are looked up by header text and cast from
+    the cell text (a cell that does not cast is null).  ``export_file`` is
+    the file's path below ``root``; ``row_no`` counts sheet rows from the
+    header, so rows keep their numbers when blank rows lie between them.
+    Blank rows are not returned; a header missing from a file gives nulls.
+    """
+    columns = [f.name for f in schema.fields if f.name not in ("export_file", "row_no")]
+    text_schema = StructType(
+        [StructField("export_file", StringType()), StructField("row_no", IntegerType())]
+        + [StructField(c, StringType()) for c in columns]
+    )
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "content")
+    )
+    text = files.mapInPandas(_workbook_frames(root, columns), text_schema)
+    return text.select(
+        *[
+            F.col(f.name) if f.dataType == text_schema[f.name].dataType
+            else F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -1,0 +1,112 @@
+"""Workbook exports land as text rows keyed by file and row number."""
+
+from __future__ import annotations
+
+import zipfile
+
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from tallyspark.sources.workbooks import column_index, read_workbooks
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+PKG_NS = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
+SHEET_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet"
+
+
+def _book(path, first_sheet_xml, other_sheet_xml, shared):
+    """A two-sheet workbook whose first sheet in workbook order is sheet2.xml."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    strings = "".join(shared)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook {NS} {REL_NS}><sheets>'
+            '<sheet name="Export" sheetId="1" r:id="rIdA"/>'
+            '<sheet name="Notes" sheetId="2" r:id="rIdB"/></sheets></workbook>',
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships {PKG_NS}>'
+            f'<Relationship Id="rIdB" Type="{SHEET_REL}" Target="worksheets/sheet1.xml"/>'
+            f'<Relationship Id="rIdA" Type="{SHEET_REL}" Target="worksheets/sheet2.xml"/>'
+            "</Relationships>",
+        )
+        z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{strings}</sst>")
+        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {NS}><sheetData>{first_sheet_xml}</sheetData></worksheet>")
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {NS}><sheetData>{other_sheet_xml}</sheetData></worksheet>")
+
+
+def _s(ref, i):
+    return f'<c r="{ref}" t="s"><v>{i}</v></c>'
+
+
+SCHEMA = StructType(
+    [
+        StructField("export_file", StringType()),
+        StructField("row_no", IntegerType()),
+        StructField("respondent_ref", StringType()),
+        StructField("A101", StringType()),
+        StructField("A602", StringType()),
+        StructField("flag", StringType()),
+    ]
+)
+
+
+def test_column_letters():
+    assert [column_index(x) for x in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
+
+
+def test_first_sheet_rows_with_shared_inline_number_and_blank_cells(spark, tmp_path):
+    # Made-up answers for the test.
+    shared = [
+        "<si><t>respondent_ref</t></si>",
+        "<si><t>A101</t></si>",
+        "<si><t>A602</t></si>",
+        "<si><r><t>Nutzung: </t></r><r><t>Bots?</t></r><rPh><t>x</t></rPh></si>",
+        "<si><t>r-1</t></si>",
+        "<si><t>flag</t></si>",
+    ]
+    first = (
+        '<row r="1">' + _s("A1", 0) + _s("B1", 1) + _s("C1", 2) + _s("D1", 5) + "</row>"
+        '<row r="2">' + _s("B2", 3) + "</row>"
+        '<row r="3">' + _s("A3", 4) + '<c r="B3"><v>1</v></c><c r="D3" t="b"><v>1</v></c></row>'
+        '<row r="4"></row>'
+        '<row r="6"><c r="A6" t="inlineStr"><is><t> r-2 </t></is></c><c><v>2.5</v></c>'
+        '<c t="str"><v>3</v></c></row>'
+    )
+    other = '<row r="1"><c r="A1" t="inlineStr"><is><t>ignored</t></is></c></row>'
+    root = tmp_path / "landing"
+    _book(root / "wave-1" / "export_1.xlsx", first, other, shared)
+    (root / "wave-1" / "readme.txt").write_text("not a workbook")
+
+    rows = read_workbooks(spark, str(root), SCHEMA).orderBy("row_no").collect()
+    got = [tuple(r) for r in rows]
+    assert got == [
+        ("wave-1/export_1.xlsx", 1, None, "Nutzung: Bots?", None, None),
+        ("wave-1/export_1.xlsx", 2, "r-1", "1", None, "TRUE"),
+        ("wave-1/export_1.xlsx", 5, " r-2 ", "2.5", "3", None),
+    ]
+
+
+def test_missing_header_gives_nulls_and_cells_cast_to_the_schema(spark, tmp_path):
+    shared = ["<si><t>respondent_ref</t></si>", "<si><t>row_count</t></si>"]
+    first = (
+        '<row r="1">' + _s("A1", 0) + _s("B1", 1) + "</row>"
+        '<row r="2"><c r="A2" t="inlineStr"><is><t>r-9</t></is></c><c r="B2"><v>12</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>r-8</t></is></c>'
+        '<c r="B3" t="inlineStr"><is><t>x</t></is></c></row>'
+    )
+    root = tmp_path / "landing"
+    _book(root / "export_2.xlsx", first, "", shared)
+    schema = StructType(
+        [
+            StructField("export_file", StringType()),
+            StructField("row_no", IntegerType()),
+            StructField("respondent_ref", StringType()),
+            StructField("row_count", IntegerType()),
+            StructField("A101", StringType()),
+        ]
+    )
+    got = [tuple(r) for r in read_workbooks(spark, str(root), schema).orderBy("row_no").collect()]
+    assert got == [("export_2.xlsx", 1, "r-9", 12, None), ("export_2.xlsx", 2, "r-8", None, None)]

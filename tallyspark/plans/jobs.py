@@ -249,7 +249,10 @@ def describe_survey(spark: SparkSession, folder: str, spec: Questionnaire = DEFA
         multi.where(F.col("battery").isin(list(spec.report_batteries))),
         _merged(s, multi),
     )
-    path = files.write_csv(report, new_output_dir(spark, "describe_survey"), ["survey_code", "var"])
+    # The report holds a few rows per answer option, so gathering each
+    # (wave, variable) table into one task writes one file per table.
+    by_table = report.repartition("survey_code", "var")
+    path = files.write_csv(by_table, new_output_dir(spark, "describe_survey"), ["survey_code", "var"])
     schema = "kind string, answer string, n long, base long, pct double, position int, survey_code string, var string"
     back = files.read_csv(spark, path, schema)
     return back.select("survey_code", "kind", "var", "answer", "n", "base", "pct", "position")

@@ -16,12 +16,14 @@ of a sheet are streamed out in chunks rather than built up whole.
 
 Cells are read as the text the sheet stores: shared strings, inline strings,
 numbers as written (``2``, ``2.5``) and booleans as ``TRUE``/``FALSE``.
-Formula results are read from their cached value; a date kept as a serial
-number stays that number.
+Formula results are read from their cached value.  A number whose cell style
+has a date or time format is a serial day count and becomes timestamp text
+(``2026-05-03 05:38:37.097261``), in the workbook's 1900 or 1904 date system.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import posixpath
 import re
@@ -46,6 +48,14 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 CHUNK_ROWS = 5000
+# Built-in number formats of the spreadsheet standard that show dates or times.
+BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
+# A custom format shows a date or time when, outside quoted text, bracketed
+# colour or locale parts and escaped characters, it uses d, m, y, h or s.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+_DATE_LETTERS = re.compile(r"[dmyhs]", re.IGNORECASE)
+EPOCH_1900 = datetime.datetime(1899, 12, 30)
+EPOCH_1904 = datetime.datetime(1904, 1, 1)
 
 
 def column_index(letters: str) -> int:
@@ -98,7 +108,48 @@ def _first_sheet(book: zipfile.ZipFile) -> str:
     return sheets[0]
 
 
-def _cell_value(cell, shared: list[str]) -> str | None:
+def is_date_format(code: str) -> bool:
+    """True when a custom number format code shows a date or a time."""
+    return bool(_DATE_LETTERS.search(_FORMAT_LITERALS.sub("", code)))
+
+
+def _date_styles(book: zipfile.ZipFile) -> frozenset[int]:
+    """Indexes of the cell styles whose number format is a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return frozenset()
+    root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    custom = {
+        int(f.get("numFmtId")): is_date_format(f.get("formatCode", ""))
+        for f in root.iter(f"{_MAIN}numFmt")
+    }
+    xfs = root.find(f"{_MAIN}cellXfs")
+    if xfs is None:
+        return frozenset()
+    dated = set()
+    for i, xf in enumerate(xfs.findall(f"{_MAIN}xf")):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in BUILTIN_DATE_FORMATS or custom.get(fmt, False):
+            dated.add(i)
+    return frozenset(dated)
+
+
+def _epoch(book: zipfile.ZipFile) -> datetime.datetime:
+    try:
+        workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    except KeyError:
+        return EPOCH_1900
+    pr = workbook.find(f"{_MAIN}workbookPr")
+    flag = "" if pr is None else pr.get("date1904", "")
+    return EPOCH_1904 if flag.lower() in ("1", "true") else EPOCH_1900
+
+
+def serial_to_text(serial: str, epoch: datetime.datetime = EPOCH_1900) -> str:
+    """A serial day count as timestamp text to the microsecond."""
+    moment = epoch + datetime.timedelta(days=float(serial))
+    return moment.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def _cell_value(cell, shared: list[str], dated=frozenset(), epoch=EPOCH_1900) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(f"{_MAIN}is")
@@ -110,6 +161,8 @@ def _cell_value(cell, shared: list[str]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text.strip() == "1" else "FALSE"
+    if kind == "n" and dated and int(cell.get("s", "0")) in dated:
+        return serial_to_text(v.text, epoch)
     return v.text
 
 
@@ -117,6 +170,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """(sheet row number, {column index: text}) for every row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
+        dated, epoch = _date_styles(book), _epoch(book)
         with book.open(_first_sheet(book)) as sheet:
             last_row = 0
             for _, elem in ElementTree.iterparse(sheet, events=("end",)):
@@ -131,7 +185,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     ref = cell.get("r")
                     col = column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
                     next_col = col + 1
-                    value = _cell_value(cell, shared)
+                    value = _cell_value(cell, shared, dated, epoch)
                     if value is not None:
                         cells[col] = value
                 elem.clear()

@@ -110,3 +110,65 @@ def test_missing_header_gives_nulls_and_cells_cast_to_the_schema(spark, tmp_path
     )
     got = [tuple(r) for r in read_workbooks(spark, str(root), schema).orderBy("row_no").collect()]
     assert got == [("export_2.xlsx", 1, "r-9", 12, None), ("export_2.xlsx", 2, "r-8", None, None)]
+
+
+STYLES = (
+    f"<styleSheet {NS}>"
+    '<numFmts count="2"><numFmt numFmtId="164" formatCode="dd.mm.yyyy hh:mm"/>'
+    '<numFmt numFmtId="165" formatCode="&quot;Nr. &quot;0"/></numFmts>'
+    '<cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    "</styleSheet>"
+)
+
+
+def _dated_book(path, date1904: bool):
+    """One sheet: a header, then serial numbers under general, built-in,
+    custom date and custom number styles."""
+    pr = '<workbookPr date1904="1"/>' if date1904 else ""
+    sheet = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>submitted_at</t></is></c>'
+        '<c r="B1" t="inlineStr"><is><t>plain</t></is></c>'
+        '<c r="C1" t="inlineStr"><is><t>code</t></is></c></row>'
+        '<row r="2"><c r="A2" s="1"><v>45658.5</v></c><c r="B2" s="0"><v>45658.5</v></c>'
+        '<c r="C2" s="3"><v>7</v></c></row>'
+        '<row r="3"><c r="A3" s="2"><v>45658.25</v></c><c r="B3"><v>2</v></c></row>'
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook {NS} {REL_NS}>{pr}<sheets><sheet name="A" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships {PKG_NS}><Relationship Id="rId1" Type="{SHEET_REL}" '
+            'Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/styles.xml", STYLES)
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {NS}><sheetData>{sheet}</sheetData></worksheet>")
+
+
+def test_date_styled_numbers_become_timestamps(spark, tmp_path):
+    from datetime import datetime
+
+    from pyspark.sql.types import TimestampType
+
+    (tmp_path / "d1900").mkdir()
+    (tmp_path / "d1904").mkdir()
+    _dated_book(tmp_path / "d1900" / "a.xlsx", date1904=False)
+    _dated_book(tmp_path / "d1904" / "a.xlsx", date1904=True)
+    schema = StructType(
+        [
+            StructField("export_file", StringType()),
+            StructField("row_no", IntegerType()),
+            StructField("submitted_at", TimestampType()),
+            StructField("plain", StringType()),
+            StructField("code", StringType()),
+        ]
+    )
+    got = [tuple(r) for r in read_workbooks(spark, str(tmp_path / "d1900"), schema).orderBy("row_no").collect()]
+    assert got == [
+        ("a.xlsx", 1, datetime(2025, 1, 1, 12, 0), "45658.5", "7"),
+        ("a.xlsx", 2, datetime(2025, 1, 1, 6, 0), "2", None),
+    ]
+    later = read_workbooks(spark, str(tmp_path / "d1904"), schema).orderBy("row_no").first()
+    assert later["submitted_at"] == datetime(2029, 1, 2, 12, 0)

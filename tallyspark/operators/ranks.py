@@ -98,7 +98,7 @@ def spearman_from_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     doubles, so large counts cannot overflow.
     """
     keys = [*by, "var_x", "var_y"]
-    parted = pairs.repartition(*keys) if keys else pairs.repartition(1)
+    parted = pairs.repartition(*keys)
     ranked = with_midranks(with_midranks(parted, keys, "x", prefix="x_"), keys, "y", prefix="y_")
     total = F.sum("n").over(Window.partitionBy(*keys)).cast("double")
     centred = ranked.withColumn("total_n", total).withColumn("centre", (F.col("total_n") + 1.0) / 2.0)

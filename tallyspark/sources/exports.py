@@ -36,12 +36,10 @@ def clean_responses(export_rows: DataFrame, spec: Questionnaire = DEFAULT) -> Da
     # survey_code is equal within copies, so keying on it as well changes
     # nothing but keeps the aggregate buffers fixed-width: analyses that do
     # not read the other text columns get a hash aggregate, not a sort.
-    # Copies of a row come from different landings of a file and so sit in
-    # different scan tasks: a map-side partial aggregate would remove almost
-    # nothing and, for the text columns, sort every row before the shuffle.
-    # Shuffling first leaves both aggregate steps to the reducers.
-    keys = [*KEY, "survey_code"]
-    return typed.repartition(*keys).dropDuplicates(keys).select(*typed.columns)
+    # The map-side partial aggregate stays: should one row be landed so often
+    # that its copies are a large share of all rows, each scan task sends on
+    # a single copy, so no reducer receives the whole group.
+    return typed.dropDuplicates([*KEY, "survey_code"]).select(*typed.columns)
 
 
 def cohort_of(spec: Questionnaire = DEFAULT) -> Column:

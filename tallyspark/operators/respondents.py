@@ -156,22 +156,32 @@ def late_submissions(clean: DataFrame, survey_waves: DataFrame) -> DataFrame:
 def late_share_by_month(
     clean: DataFrame, export_files: DataFrame, survey_waves: DataFrame
 ) -> DataFrame:
-    """Share of late answers per wave and UTC month of the export."""
+    """Share of late answers per wave and UTC month of the export.
+
+    Answers are flagged against the small wave table and counted per export
+    file before they meet the file table, which grows with the data: the
+    join then sees one row per file and wave, so a file holding a large
+    share of all answers cannot overload one join task.
+    """
+    waves = survey_waves.select("survey_code", "field_start", "field_end")
+    flagged = clean.select("export_file", "survey_code", "submitted_at").join(
+        waves, "survey_code", "left"
+    )
+    ts = F.col("submitted_at")
+    late = (ts < F.col("field_start")) | (ts > F.col("field_end"))
+    per_file = flagged.groupBy("export_file", "survey_code").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(F.coalesce(late, F.lit(False))).alias("late")
+    )
     files = export_files.select(
         "export_file",
         F.trunc(F.to_date(F.to_utc_timestamp("exported_at", F.current_timezone())), "month").alias(
             "month"
         ),
     )
-    answers = clean.select("export_file", "survey_code", "submitted_at").join(
-        files, "export_file", "inner"
-    )
-    waves = survey_waves.select("survey_code", "field_start", "field_end")
-    flagged = answers.join(waves, "survey_code", "left")
-    ts = F.col("submitted_at")
-    late = (ts < F.col("field_start")) | (ts > F.col("field_end"))
-    out = flagged.groupBy("survey_code", "month").agg(
-        F.count(F.lit(1)).alias("answers"), F.count_if(F.coalesce(late, F.lit(False))).alias("late")
+    out = (
+        per_file.join(files, "export_file", "inner")
+        .groupBy("survey_code", "month")
+        .agg(F.sum("answers").alias("answers"), F.sum("late").alias("late"))
     )
     return out.select(
         "survey_code",

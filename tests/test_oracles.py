@@ -20,6 +20,7 @@ DIRTY = [
     "cell_quarantine",
     "describe_survey",
     "export_quality",
+    "late_share_by_wave",
     "latest_submission",
     "resubmission_changes",
     "single_question_frequencies",

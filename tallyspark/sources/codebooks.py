@@ -199,19 +199,40 @@ def codebook_coverage(
     )
 
 
-def read_variable_codebook(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
-    """Variable codebook lines from text files in any of the supported encodings.
-
-    The files carry the columns line_no, var_name, label and var_type; the
-    result has the shape of the ``var_codebook`` table, so
-    :func:`variable_catalogue` applies to it unchanged.
+# Columns and types of the codebook tables when they arrive as text files.
+CODEBOOK_COLUMNS = {
+    "var_codebook": (
+        ("line_no", "long"), ("var_name", "string"), ("label", "string"), ("var_type", "string"),
+    ),
+    "value_codebook": (
+        ("line_no", "long"), ("var_name", "string"), ("response_code", "string"),
+        ("meaning", "string"),
+    ),
+    "category_order": (
+        ("line_no", "long"), ("var_name", "string"), ("position", "int"), ("category", "string"),
+    ),
+    "label_aliases": (
+        ("line_no", "long"), ("scope", "string"), ("long_label", "string"),
+        ("short_label", "string"),
+    ),
+}
+
+
+def read_codebook_files(spark: SparkSession, paths, table: str, sep: str = "\t") -> DataFrame:
+    """One codebook table from text files in any of the supported encodings.
+
+    ``table`` names the table the files hold (a key of ``CODEBOOK_COLUMNS``);
+    the result has that table's columns and types, so the catalogue functions
+    of this module apply to it unchanged.  Lines without a line number are
+    dropped, since the later-line rules need one.
     """
     from tallyspark.sources.delimited import read_delimited
 
     lines = read_delimited(spark, paths, sep)
-    return lines.select(
-        F.col("line_no").cast("long").alias("line_no"),
-        "var_name",
-        "label",
-        "var_type",
-    ).where(F.col("line_no").isNotNull())
+    typed = lines.select(*[F.col(c).try_cast(t).alias(c) for c, t in CODEBOOK_COLUMNS[table]])
+    return typed.where(F.col("line_no").isNotNull())
+
+
+def read_variable_codebook(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Variable codebook lines from text files; see :func:`read_codebook_files`."""
+    return read_codebook_files(spark, paths, "var_codebook", sep)

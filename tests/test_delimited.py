@@ -56,3 +56,19 @@ def test_catalogue_from_files_keeps_the_later_line(spark, tmp_path):
     assert got["A101"] == ("Nutzung: Chatbots schon einmal genutzt", 1)
     assert got["A602"] == ("Geschlecht (männlich/weiblich/divers)", 3)
     assert got["A401"][0] == "Zufriedenheit: Gesamturteil über Bots"
+
+
+def test_value_codebook_files_keep_codes_as_text(spark, tmp_path):
+    from tallyspark.sources.codebooks import read_codebook_files, value_catalogue
+
+    folder = tmp_path / "values"
+    folder.mkdir()
+    # Made-up answer labels for the test.
+    head = "line_no\tvar_name\tresponse_code\tmeaning\n"
+    _write(folder, "a.tsv", head + "1\tA602\t1\tmännlich\n2\tA602\t5.0\tkeine Angabe\n", "latin-1")
+    _write(folder, "b.tsv", head + "3\tA602\t1\tMann\nx\tA602\t2\tohne Zeile\n", "utf-16")
+    lines = read_codebook_files(spark, str(folder), "value_codebook")
+    assert dict(lines.dtypes)["line_no"] == "bigint"
+    assert sorted(r["response_code"] for r in lines.collect()) == ["1", "1", "5.0"]
+    got = {(r["code"], r["meaning"]) for r in value_catalogue(lines).collect()}
+    assert got == {(1.0, "Mann"), (5.0, "keine Angabe")}

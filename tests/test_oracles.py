@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from compare import SQL_DIR, diff, duckdb_result
+from plans import plan_problems
 from tallyspark.plans import jobs
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -33,7 +34,8 @@ DIRTY = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, small, name):
     oracle = duckdb_result(small, (SQL_DIR / f"{name}.sql").read_text())
-    problems = diff(getattr(jobs, name)(spark, small), oracle)
+    result = getattr(jobs, name)(spark, small)
+    problems = plan_problems(result) + diff(result, oracle)
     assert not problems, "\n".join(problems)
 
 

@@ -144,3 +144,27 @@ def test_count_method_equals_brute_force(spark, a, b, c):
     u2 = sum(r[v] for v in b) - len(b) * (len(b) + 1) / 2
     assert mw["u"] == pytest.approx(u1)
     assert u1 + u2 == pytest.approx(len(a) * len(b))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5)), min_size=2, max_size=40))
+def test_spearman_equals_brute_force_and_ignores_increasing_recodes(spark, pairs):
+    tally = {}
+    for p in pairs:
+        tally[p] = tally.get(p, 0) + 1
+    rows = [("X", "Y", float(x), float(y), n) for (x, y), n in tally.items()]
+    df = spark.createDataFrame(rows, "var_x string, var_y string, x double, y double, n long").repartition(3)
+    rho = ranks.spearman_from_counts(df, []).first()["rho"]
+    xs, ys = [p[0] for p in pairs], [p[1] for p in pairs]
+    rx, ry = brute_ranks(xs), brute_ranks(ys)
+    a, b = [rx[v] for v in xs], [ry[v] for v in ys]
+    ma, mb = sum(a) / len(a), sum(b) / len(b)
+    cov = sum((p - ma) * (q - mb) for p, q in zip(a, b))
+    va, vb = sum((p - ma) ** 2 for p in a), sum((q - mb) ** 2 for q in b)
+    if va == 0 or vb == 0:
+        assert rho is None
+    else:
+        assert rho == pytest.approx(cov / math.sqrt(va * vb), rel=1e-9, abs=1e-12)
+    recoded = df.withColumn("x", F.col("x") * 10.0 + 3.0).repartition(2)
+    again = ranks.spearman_from_counts(recoded, []).first()["rho"]
+    assert again == pytest.approx(rho) if rho is not None else again is None

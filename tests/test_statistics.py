@@ -1,8 +1,8 @@
 """Rank statistics and tests on small tables built here.
 
-Known answers come from published results of the questionnaire's original
-analysis (rebuilt from its counts) and from hand-sized cases; a property
-test compares the count-table method with brute-force ranking in Python.
+Known answers are rebuilt from published counts of a questionnaire and from
+hand-sized cases; property tests compare the count-table method with
+brute-force ranking in Python.
 """
 
 from __future__ import annotations

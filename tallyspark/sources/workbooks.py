@@ -37,7 +37,15 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The parsing functions travel to the Python workers by value, so executors
 # need only the standard library and pandas, not this package installed.
@@ -48,6 +56,15 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 CHUNK_ROWS = 5000
+# The fixed schema of Spark's binaryFile source, which a stream must state.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
 # Built-in number formats of the spreadsheet standard that show dates or times.
 BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 # A custom format shows a date or time when, outside quoted text, bracketed
@@ -229,6 +246,23 @@ def _workbook_frames(root: str, columns: list[str]):
     return parse
 
 
+def _typed_rows(files: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """Parse (path, content) rows of workbooks into ``schema``."""
+    columns = [f.name for f in schema.fields if f.name not in ("export_file", "row_no")]
+    text_schema = StructType(
+        [StructField("export_file", StringType()), StructField("row_no", IntegerType())]
+        + [StructField(c, StringType()) for c in columns]
+    )
+    text = files.select("path", "content").mapInPandas(_workbook_frames(root, columns), text_schema)
+    return text.select(
+        *[
+            F.col(f.name) if f.dataType == text_schema[f.name].dataType
+            else F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_workbooks(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` file below ``root``.
 
@@ -239,23 +273,29 @@ def read_workbooks(spark: SparkSession, root: str, schema: StructType) -> DataFr
     header, so rows keep their numbers when blank rows lie between them.
     Blank rows are not returned; a header missing from a file gives nulls.
     """
-    columns = [f.name for f in schema.fields if f.name not in ("export_file", "row_no")]
-    text_schema = StructType(
-        [StructField("export_file", StringType()), StructField("row_no", IntegerType())]
-        + [StructField(c, StringType()) for c in columns]
-    )
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "content")
     )
-    text = files.mapInPandas(_workbook_frames(root, columns), text_schema)
-    return text.select(
-        *[
-            F.col(f.name) if f.dataType == text_schema[f.name].dataType
-            else F.col(f.name).try_cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
+    return _typed_rows(files, root, schema)
+
+
+def stream_workbooks(
+    spark: SparkSession, root: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of :func:`read_workbooks` as a stream of workbooks landing below ``root``.
+
+    Each micro-batch parses the workbooks that landed since the last one;
+    ``files_per_batch`` bounds how many, and with it the memory of a batch.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
     )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _typed_rows(reader.load(root), root, schema)

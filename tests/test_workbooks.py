@@ -172,3 +172,38 @@ def test_date_styled_numbers_become_timestamps(spark, tmp_path):
     ]
     later = read_workbooks(spark, str(tmp_path / "d1904"), schema).orderBy("row_no").first()
     assert later["submitted_at"] == datetime(2029, 1, 2, 12, 0)
+
+
+def test_stream_reads_the_same_rows_as_a_batch(spark, tmp_path):
+    from tallyspark.sources.workbooks import stream_workbooks
+
+    root = tmp_path / "landing"
+    shared = ["<si><t>respondent_ref</t></si>", "<si><t>A101</t></si>"]
+    for i in range(3):
+        # Made-up answers for the test.
+        rows = '<row r="1">' + _s("A1", 0) + _s("B1", 1) + "</row>" + "".join(
+            f'<row r="{r}"><c r="A{r}" t="inlineStr"><is><t>r-{i}-{r}</t></is></c>'
+            f'<c r="B{r}"><v>{r % 2 + 1}</v></c></row>'
+            for r in range(2, 5)
+        )
+        _book(root / f"w{i}" / "export.xlsx", rows, "", shared)
+    schema = StructType(
+        [
+            StructField("export_file", StringType()),
+            StructField("row_no", IntegerType()),
+            StructField("respondent_ref", StringType()),
+            StructField("A101", StringType()),
+        ]
+    )
+    query = (
+        stream_workbooks(spark, str(root), schema, files_per_batch=1)
+        .writeStream.format("parquet")
+        .option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    batch = sorted(tuple(r) for r in read_workbooks(spark, str(root), schema).collect())
+    assert streamed == batch and len(batch) == 9

@@ -217,16 +217,23 @@ def _relative(path: str, root: str) -> str:
     return full[at + len(base):] if at >= 0 else full
 
 
+def _checked_rows(path: str, content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """:func:`sheet_rows`, with an error that names the file when it is unreadable."""
+    try:
+        yield from sheet_rows(content)
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError) as err:
+        raise ValueError(f"{path}: not a readable workbook ({err})") from err
+
+
 def _workbook_frames(root: str, columns: list[str]):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 name = _relative(path, root)
-                rows = sheet_rows(bytes(content))
                 header_row = None
                 position: dict[str, int] = {}
                 chunk: list[list] = []
-                for row_no, cells in rows:
+                for row_no, cells in _checked_rows(path, bytes(content)):
                     if header_row is None:
                         header_row = row_no
                         position = {text: col for col, text in cells.items()}
@@ -272,6 +279,7 @@ def read_workbooks(spark: SparkSession, root: str, schema: StructType) -> DataFr
     the file's path below ``root``; ``row_no`` counts sheet rows from the
     header, so rows keep their numbers when blank rows lie between them.
     Blank rows are not returned; a header missing from a file gives nulls.
+    A file that is not a readable workbook fails the job with its path.
     """
     files = (
         spark.read.format("binaryFile")

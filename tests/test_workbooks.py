@@ -207,3 +207,15 @@ def test_stream_reads_the_same_rows_as_a_batch(spark, tmp_path):
     streamed = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     batch = sorted(tuple(r) for r in read_workbooks(spark, str(root), schema).collect())
     assert streamed == batch and len(batch) == 9
+
+
+def test_unreadable_workbook_is_named(spark, tmp_path):
+    import pytest
+
+    root = tmp_path / "landing"
+    root.mkdir()
+    # A made-up damaged file: not a zip archive.
+    (root / "broken.xlsx").write_bytes(b"not a workbook")
+    schema = StructType([StructField("export_file", StringType()), StructField("row_no", IntegerType())])
+    with pytest.raises(Exception, match="broken.xlsx: not a readable workbook"):
+        read_workbooks(spark, str(root), schema).collect()

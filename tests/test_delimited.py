@@ -72,3 +72,15 @@ def test_value_codebook_files_keep_codes_as_text(spark, tmp_path):
     assert sorted(r["response_code"] for r in lines.collect()) == ["1", "1", "5.0"]
     got = {(r["code"], r["meaning"]) for r in value_catalogue(lines).collect()}
     assert got == {(1.0, "Mann"), (5.0, "keine Angabe")}
+
+
+def test_files_with_other_headers_unite_by_name(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    # Made-up alias lines for the test; one file lacks a column, one has no lines.
+    _write(folder, "a.tsv", "line_no\tscope\tlong_label\tshort_label\n1\t*\tSehr gut\tgut\n", "utf-8")
+    _write(folder, "b.tsv", "line_no\tlong_label\tshort_label\n2\tÜberhaupt nicht\tnie\n", "latin-1")
+    _write(folder, "c.tsv", "line_no\tscope\tlong_label\tshort_label\n", "utf-16")
+    rows = read_delimited(spark, str(folder)).collect()
+    got = sorted((r["line_no"], r["scope"], r["long_label"], r["short_label"]) for r in rows)
+    assert got == [("1", "*", "Sehr gut", "gut"), ("2", None, "Überhaupt nicht", "nie")]

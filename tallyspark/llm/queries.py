@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import benchmark_overlap, language, source_mix
+from tallyspark.llm import benchmark_overlap, language, near_duplicates, repeated_spans, source_mix
 from tallyspark.llm.tables import fold, read
 
 
@@ -43,3 +43,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("found.n_hit") > 0).alias("contaminated"),
         "found.spans",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document and its number of links."""
+    found = near_duplicates.classes(read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stood elsewhere before."""
+    docs = repeated_spans.remove_repeats(read(spark, folder, "documents"))
+    return docs.select("doc_id", "text", "removed_chars")

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import benchmark_overlap, language, near_duplicates, repeated_spans, source_mix
+from tallyspark.llm import (
+    benchmark_overlap,
+    fingerprint,
+    language,
+    language_model,
+    near_duplicates,
+    personal_data,
+    repeated_spans,
+    source_mix,
+    toxicity,
+)
 from tallyspark.llm.tables import fold, read
 
 
@@ -55,3 +65,78 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stood elsewhere before."""
     docs = repeated_spans.remove_repeats(read(spark, folder, "documents"))
     return docs.select("doc_id", "text", "removed_chars")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in each document; counts and checksum cover the patterns' finds."""
+    docs = read(spark, folder, "documents")
+    rows = docs.select("doc_id", personal_data.spans(F.col("text"), docs).alias("found"))
+
+    def joined(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["base"])
+    counts = {
+        f"n_{kind}": F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long")
+        for kind in personal_data.KINDS
+    }
+    return rows.withColumn("base", base).select(
+        "doc_id",
+        *(column.alias(name) for name, column in counts.items()),
+        F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("found")).alias("spans"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    learned = docs.join(labels.select("doc_id", "toxic"), "doc_id").where(fold("doc_id", 5) != 0)
+    model = toxicity.fit(learned)
+    rows = docs.select("doc_id", toxicity.score(F.col("text"), model, docs).alias("found"))
+    return rows.select(
+        "doc_id",
+        (fold("doc_id", 5) == 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.worst",
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text, whose last half is the next document's start."""
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lexicon = fingerprint.band(docs)
+    marked = fingerprint.add_fingerprint(docs, "text", lexicon, "fingerprint")
+    paired = fingerprint.with_next(marked, "doc_id", ["text", "fingerprint"])
+    size, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr(F.col("next.text"), F.lit(1), half))
+    rows = paired.select(
+        "doc_id", size.cast("long").alias("n_chars"), "fingerprint", F.col("next.fingerprint").alias("next_fingerprint"), edited.alias("edited")
+    )
+    rows = fingerprint.add_fingerprint(rows, "edited", lexicon, "edited_fingerprint")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 chance of every document under a model learned from six sevenths of them."""
+    docs = read(spark, folder, "documents")
+    model = language_model.fit(docs.where(fold("doc_id", 7) != 2))
+    rows = docs.select("doc_id", language_model.score(F.col("text"), model, docs).alias("found"))
+    return rows.select(
+        "doc_id",
+        (fold("doc_id", 7) == 2).alias("held_out"),
+        "found.n_tokens",
+        "found.n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "found.base_score",
+        "found.score",
+    )

@@ -10,6 +10,7 @@ from tallyspark.llm import (
     fingerprint,
     language,
     language_model,
+    main_text,
     near_duplicates,
     personal_data,
     repeated_spans,
@@ -140,3 +141,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "found.base_score",
         "found.score",
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract(read(spark, folder, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

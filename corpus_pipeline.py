@@ -14,7 +14,9 @@ from tallyspark.session import new_output_dir
 
 STAGES = [
     ("language", stages.known_language),
+    ("near_duplicates", stages.one_of_each_group),
     ("benchmark", stages.without_benchmark),
+    ("personal_data", stages.masked_personal_data),
     ("source_mix", stages.mixed_sources),
 ]
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyspark.llm.components import components
+from tallyspark.llm.tables import free_name
 from tallyspark.session import materialize
 
 #: Sizes of the tasks that compare sets: nodes, and bytes of n-gram hashes.
@@ -215,9 +216,10 @@ def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     Documents without words are in no class and stay, repeated rows included.
     """
     found = classes(docs, id_column, text_column, **options).where("class_node IS NOT NULL")
-    kept = found.groupBy("class_node").agg(F.min(F.struct("id", "text_hash")).alias("kept_")).select("kept_")
+    kept_ = free_name(docs.columns, "kept_")
+    kept = found.groupBy("class_node").agg(F.min(F.struct("id", "text_hash")).alias(kept_)).select(kept_)
     hashed = F.xxhash64(text_column)
     no_words = ~F.coalesce(F.col(text_column), F.lit("")).rlike(r"(?U)[^\s\x1c-\x1f]")
-    same = F.col(id_column).eqNullSafe(F.col("kept_.id")) & (hashed == F.col("kept_.text_hash"))
+    same = F.col(id_column).eqNullSafe(F.col(f"{kept_}.id")) & (hashed == F.col(f"{kept_}.text_hash"))
     first = docs.join(kept, same).dropDuplicates([id_column, text_column])
-    return first.drop("kept_").unionByName(docs.where(no_words))
+    return first.drop(kept_).unionByName(docs.where(no_words))

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyspark.llm.tables import free_name
+from tallyspark.llm.tables import free_name, written
+from tallyspark.session import materialize
 
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 WORD = re.compile(r"\S+\s*")
@@ -86,8 +87,11 @@ def remove_repeats(
     spread = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.explode(found(text_column)).alias("r")
     ).select("id", "text_hash", "r.*")
+    spread = written(spread, "runs")  # read twice, hashed once
     place = F.struct("id", "text_hash", "first")
     heads = spread.groupBy("run").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Kept apart from the join below, so that Spark can split the rows of a very frequent run there.
+    heads = materialize(heads)
     later = spread.join(heads, "run").where(~place.eqNullSafe(F.col("head")))
     # A document has no more runs than sentences.
     gone = later.groupBy(F.col("id").alias("id_"), F.col("text_hash").alias("hash_")).agg(

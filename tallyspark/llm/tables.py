@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.session import new_output_dir
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -22,3 +24,10 @@ def free_name(taken: list[str], wanted: str) -> str:
     while wanted.lower() in lower:
         wanted += "_"
     return wanted
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a large intermediate table to the shared folder and read it back."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -148,10 +148,9 @@ def percent(n: Column | str, base: Column | str) -> Column:
 
 
 def code_text(c: Column | str) -> Column:
-    """A numeric answer as label text: ``'7'`` for 7.0, ``'2.5'`` for 2.5."""
-    col = _col(c)
-    integral = (col == F.floor(col)) & (F.abs(col) < 1e15)
-    return F.when(integral, F.floor(col).cast("string")).otherwise(col.cast("string"))
+    """A number as plain decimal text of any size: ``'7'`` for 7.0, ``'2.5'`` for 2.5."""
+    # Adding 0 turns negative zero into zero; a double has at most 340 decimals that count.
+    return F.call_function("format_number", _col(c) + F.lit(0.0), F.lit("0." + "#" * 340))
 
 
 def fixed_decimals(c: Column | str, digits: int) -> Column:

@@ -386,8 +386,11 @@ def spearman_pair(spark: SparkSession, folder: str, spec: Questionnaire = DEFAUL
 
 
 def pooled_spearman_pair(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
-    """Spearman rho of usage frequency and satisfaction over all waves."""
-    return _spearman_pair(Survey(spark, folder, spec), POOLED)
+    """Spearman rho of usage frequency and satisfaction over all waves; one row, also without any pair."""
+    names = {"var_x": F.lit(spec.frequency_var), "var_y": F.lit(spec.satisfaction_var)}
+    found = _spearman_pair(Survey(spark, folder, spec), POOLED)
+    asked = spark.range(1).select(*(c.alias(name) for name, c in names.items()))
+    return asked.join(found, list(names), "left").select(*names, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "rho")
 
 
 def _matrix(s: Survey) -> DataFrame:

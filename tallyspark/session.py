@@ -7,7 +7,6 @@ folder, so that they survive the loss of an executor.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only a local-mode session without either gets a fresh temporary folder,
-    which is then registered as its checkpoint folder.
+    A session without either uses its warehouse folder, which executors and
+    driver share too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,13 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster before writing results"
-        )
-    folder = tempfile.mkdtemp(prefix="tallyspark-")
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyspark-work"
+    _ensure_checkpoint_dir(spark, folder)
     return folder
 
 

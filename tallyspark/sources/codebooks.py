@@ -223,14 +223,17 @@ def read_codebook_files(spark: SparkSession, paths, table: str, sep: str = "\t")
 
     ``table`` names the table the files hold (a key of ``CODEBOOK_COLUMNS``);
     the result has that table's columns and types, so the catalogue functions
-    of this module apply to it unchanged.  Lines without a line number are
-    dropped, since the later-line rules need one.
+    of this module apply to it unchanged.  The later-line rules need line
+    numbers, so a line without one raises an error that names its file.
     """
     from tallyspark.sources.delimited import read_delimited
 
     lines = read_delimited(spark, paths, sep)
-    typed = lines.select(*[F.col(c).try_cast(t).alias(c) for c, t in CODEBOOK_COLUMNS[table]])
-    return typed.where(F.col("line_no").isNotNull())
+    message = F.concat(F.lit("line without a line number in "), "source_file")
+    numbered = lines.where(
+        F.when(F.col("line_no").try_cast("long").isNotNull(), True).otherwise(F.raise_error(message).cast("boolean"))
+    )
+    return numbered.select(*[F.col(c).try_cast(t).alias(c) for c, t in CODEBOOK_COLUMNS[table]])
 
 
 def read_variable_codebook(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:

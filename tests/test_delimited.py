@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyspark.sources.codebooks import read_variable_codebook, variable_catalogue
 from tallyspark.sources.delimited import LATIN1, UTF8, UTF16, file_encodings, read_delimited
 
@@ -66,7 +68,7 @@ def test_value_codebook_files_keep_codes_as_text(spark, tmp_path):
     # Made-up answer labels for the test.
     head = "line_no\tvar_name\tresponse_code\tmeaning\n"
     _write(folder, "a.tsv", head + "1\tA602\t1\tmännlich\n2\tA602\t5.0\tkeine Angabe\n", "latin-1")
-    _write(folder, "b.tsv", head + "3\tA602\t1\tMann\nx\tA602\t2\tohne Zeile\n", "utf-16")
+    _write(folder, "b.tsv", head + "3\tA602\t1\tMann\n", "utf-16")
     lines = read_codebook_files(spark, str(folder), "value_codebook")
     assert dict(lines.dtypes)["line_no"] == "bigint"
     assert sorted(r["response_code"] for r in lines.collect()) == ["1", "1", "5.0"]
@@ -84,3 +86,28 @@ def test_files_with_other_headers_unite_by_name(spark, tmp_path):
     rows = read_delimited(spark, str(folder)).collect()
     got = sorted((r["line_no"], r["scope"], r["long_label"], r["short_label"]) for r in rows)
     assert got == [("1", "*", "Sehr gut", "gut"), ("2", None, "Überhaupt nicht", "nie")]
+
+
+def test_a_line_without_a_number_is_reported(spark, tmp_path):
+    from tallyspark.sources.codebooks import read_codebook_files
+
+    # Made-up answer label for the test, with a broken line number.
+    _write(tmp_path, "b.tsv", "line_no\tvar_name\tresponse_code\tmeaning\nx\tA602\t2\tohne Zeile\n", "utf-16")
+    with pytest.raises(Exception, match="without a line number in .*b.tsv"):
+        read_codebook_files(spark, str(tmp_path), "value_codebook").collect()
+
+
+def test_column_orders_may_differ_within_an_encoding(spark, tmp_path):
+    # Made-up alias lines for the test.
+    _write(tmp_path, "a.tsv", "line_no\tlong_label\tshort_label\n1\tlang1\tkurz1\n", "utf-8")
+    _write(tmp_path, "b.tsv", "short_label\tline_no\tlong_label\nkurz2\t2\tlang2\n", "utf-8")
+    rows = read_delimited(spark, str(tmp_path)).collect()
+    assert sorted((r["line_no"], r["long_label"], r["short_label"]) for r in rows) == [
+        ("1", "lang1", "kurz1"), ("2", "lang2", "kurz2"),
+    ]
+
+
+def test_a_stated_encoding_is_used(spark, tmp_path):
+    _write(tmp_path, "a.tsv", HEADER + LINES[2], "utf-16-le")
+    row = read_delimited(spark, str(tmp_path), encoding="UTF-16LE").first()
+    assert (row["line_no"], row["label"]) == ("3", "Geschlecht (männlich/weiblich/divers)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.cells import percent, respondent_key, round_half_even
@@ -73,6 +73,22 @@ def latest_submission(clean: DataFrame) -> DataFrame:
     )
 
 
+def transitions(latest: DataFrame, waves: DataFrame, item: str) -> DataFrame:
+    """How often an answer moved from one value to another between a respondent's waves.
+
+    `latest` has one row per respondent and wave; waves follow each other by the
+    start of their field period.
+    """
+    placed = latest.where(F.col(item).isNotNull()).join(waves.select("survey_code", "field_start"), "survey_code")
+    order = Window.partitionBy("respondent_key").orderBy("field_start", "survey_code")
+    moves = placed.select(F.col(item).alias("from_value"), F.lead(item).over(order).alias("to_value"))
+    counts = moves.where(F.col("to_value").isNotNull()).groupBy("from_value", "to_value").agg(
+        F.count(F.lit(1)).cast("long").alias("n")
+    )
+    base = F.sum("n").over(Window.partitionBy("from_value"))
+    return counts.withColumn("base", base.cast("long")).withColumn("pct", F.col("n") / F.col("base") * 100.0)
+
+
 def resubmission_changes(clean: DataFrame, spec: Questionnaire = DEFAULT) -> DataFrame:
     """Changed numeric answers between a respondent's first and latest row.
 

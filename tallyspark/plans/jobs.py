@@ -437,7 +437,9 @@ def approx_item_quantiles(spark: SparkSession, folder: str, spec: Questionnaire
 # ---------------------------------------------------------------- significance
 
 
-class _Tests:
+class SegmentTests:
+    """The segment tests of one survey, all computed from a single table of counts."""
+
     def __init__(self, s: Survey, by: list[str]):
         spec = s.spec
         self.by = by
@@ -466,22 +468,22 @@ class _Tests:
 
 def mann_whitney(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Mann-Whitney U of each rating item across two-level segments, per wave."""
-    return _Tests(Survey(spark, folder, spec), WAVE).mann_whitney()
+    return SegmentTests(Survey(spark, folder, spec), WAVE).mann_whitney()
 
 
 def kruskal_wallis(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Kruskal-Wallis H of each rating item across segment levels, per wave."""
-    return _Tests(Survey(spark, folder, spec), WAVE).kruskal_wallis()
+    return SegmentTests(Survey(spark, folder, spec), WAVE).kruskal_wallis()
 
 
 def chi_square(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Chi-square of segment level by fulfilment tick, per wave."""
-    return _Tests(Survey(spark, folder, spec), WAVE).chi_square()
+    return SegmentTests(Survey(spark, folder, spec), WAVE).chi_square()
 
 
 def segment_crosstab(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Level by ticked counts per segment and fulfilment item, per wave."""
-    return _Tests(Survey(spark, folder, spec), WAVE).ticks
+    return SegmentTests(Survey(spark, folder, spec), WAVE).ticks
 
 
 def segment_levels(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
@@ -516,7 +518,7 @@ def _segments_first_seen(s: Survey, by: list[str]) -> DataFrame:
 
 def segment_tests(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Every segment tested against every rating and fulfilment item; written."""
-    tests = _Tests(Survey(spark, folder, spec), WAVE).all()
+    tests = SegmentTests(Survey(spark, folder, spec), WAVE).all()
     path = files.write_csv(tests, new_output_dir(spark, "segment_tests"), bom=True)
     schema = (
         "survey_code string, segment string, item string, test string, stat double, "
@@ -527,18 +529,18 @@ def segment_tests(spark: SparkSession, folder: str, spec: Questionnaire = DEFAUL
 
 def pooled_segment_tests(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Segment tests over all waves as one sample."""
-    return _Tests(Survey(spark, folder, spec), POOLED).all()
+    return SegmentTests(Survey(spark, folder, spec), POOLED).all()
 
 
 def effect_matrix(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Item by segment effect sizes, a test that did not run shown as zero."""
-    tests = materialize(_Tests(Survey(spark, folder, spec), WAVE).all())
+    tests = materialize(SegmentTests(Survey(spark, folder, spec), WAVE).all())
     return significance.effect_matrix(tests, WAVE)
 
 
 def p_value_matrix(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Item by segment p-values, missing where a test did not run."""
-    tests = materialize(_Tests(Survey(spark, folder, spec), WAVE).all())
+    tests = materialize(SegmentTests(Survey(spark, folder, spec), WAVE).all())
     return significance.p_value_matrix(tests, WAVE)
 
 

@@ -32,14 +32,25 @@ def clean_responses(export_rows: DataFrame, spec: Questionnaire = DEFAULT) -> Da
     parsed = parse_columns(
         export_rows.where(F.col("row_no") > 1), numeric, [*spec.meta_columns, *text]
     )
-    typed = parsed.select(*spec.meta_columns, *numeric, *text)
+    typed = valid_answers(parsed.select(*spec.meta_columns, *numeric, *text), spec)
     # survey_code is equal within copies, so keying on it as well changes
     # nothing but keeps the aggregate buffers fixed-width: analyses that do
     # not read the other text columns get a hash aggregate, not a sort.
     # The map-side partial aggregate stays: should one row be landed so often
     # that its copies are a large share of all rows, each scan task sends on
-    # a single copy, so no reducer receives the whole group.
-    return typed.dropDuplicates([*KEY, "survey_code"]).select(*typed.columns)
+    # a single copy, so no reducer receives the whole group.  The screener is
+    # a key too, so that Catalyst moves a filter on it below the aggregate and
+    # analyses of users never shuffle the other answers.
+    keys = dict.fromkeys([*KEY, "survey_code", *([spec.screener] if spec.screener in numeric else [])])
+    return typed.dropDuplicates(list(keys)).select(*typed.columns)
+
+
+def valid_answers(typed: DataFrame, spec: Questionnaire = DEFAULT) -> DataFrame:
+    """The typed table with the questionnaire's missing codes turned into null."""
+    if not spec.missing_codes:
+        return typed
+    numeric = spec.numeric_columns(typed.columns)
+    return typed.withColumns({c: F.when(~F.col(c).isin(*spec.missing_codes), F.col(c)) for c in numeric})
 
 
 def cohort_of(spec: Questionnaire = DEFAULT) -> Column:

@@ -72,10 +72,12 @@ class Survey:
     @cached_property
     def columns(self) -> list[str]:
         """Export column names, in export order (read from the file schema)."""
-        return self.export_rows.columns
+        return self.clean.columns if self.spec.responses_path else self.export_rows.columns
 
     @cached_property
     def clean(self) -> DataFrame:
+        if self.spec.responses_path:
+            return exports.valid_answers(self.spark.read.parquet(self.spec.responses_path), self.spec)
         return exports.clean_responses(self.export_rows, self.spec)
 
     @cached_property

@@ -54,6 +54,13 @@ class Questionnaire:
     # Code whose meaning a blank cell takes, when that code is labelled.
     missing_code: float = -9.0
     missing_label: str = "Missing"
+    # Codes that count as no answer, in every answer column.
+    missing_codes: tuple[float, ...] = ()
+    # Leave users without a segment value out of that segment's tests.
+    drop_missing_level: bool = False
+    # Folder of a typed responses table written earlier; analyses then read it
+    # instead of parsing and de-duplicating the exports again.
+    responses_path: str | None = None
     rating_battery: str = "A301"
     priority_battery: str = "A302"
     fulfilment_battery: str = "A305"

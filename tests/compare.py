@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -17,7 +16,6 @@ TABLES = (
     "category_order",
     "label_aliases",
 )
-SQL_DIR = Path(__file__).resolve().parents[1] / "tallyspark" / "plans" / "sql"
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

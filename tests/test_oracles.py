@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import pytest
 
-from compare import SQL_DIR, diff, duckdb_result
+from compare import diff, duckdb_result
 from plans import plan_problems
 from tallyspark.plans import jobs
+from tallyspark.plans.sql import statements
 
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+SQL = statements()
 # Analyses whose answers depend most on dirty rows, rerun on the copy of the
 # tables that carries nulls, repeated rows and repeated keys.
 DIRTY = [
@@ -31,9 +32,9 @@ DIRTY = [
 ]
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", SQL)
 def test_matches_reference_sql(spark, small, name):
-    oracle = duckdb_result(small, (SQL_DIR / f"{name}.sql").read_text())
+    oracle = duckdb_result(small, SQL[name])
     result = getattr(jobs, name)(spark, small)
     problems = plan_problems(result) + diff(result, oracle)
     assert not problems, "\n".join(problems)
@@ -41,6 +42,6 @@ def test_matches_reference_sql(spark, small, name):
 
 @pytest.mark.parametrize("name", DIRTY)
 def test_matches_reference_sql_on_dirty_tables(spark, odd, name):
-    oracle = duckdb_result(odd, (SQL_DIR / f"{name}.sql").read_text())
+    oracle = duckdb_result(odd, SQL[name])
     problems = diff(getattr(jobs, name)(spark, odd), oracle)
     assert not problems, "\n".join(problems)

@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from tallyspark.operators import significance
 from tallyspark.plans import jobs
-from tallyspark.sources.exports import users
-from tallyspark.sources.tables import Survey
 from tallyspark.session import new_output_dir
+from tallyspark.sources.exports import users, valid_answers
+from tallyspark.sources.tables import Survey
 from tallyspark.spec import DEFAULT
 
 
@@ -26,10 +26,16 @@ def test_users_are_chosen_before_the_shuffle(spark, small):
     assert plan.index("Aggregate") < plan.index("Filter") and "Filter" not in plan[: plan.index("Aggregate")]
 
 
-def test_missing_codes_and_users_without_a_segment_value_are_left_out(spark, small):
+def test_missing_codes_and_users_without_a_segment_value_are_left_out(spark):
+    # Answers made up for the test: A101, A601, A602, A202, A301_01.
+    rows = [(1.0, 1.0, 1.0, 1.0, -9.0), (1.0, 2.0, 1.0, 7.0, 2.0), (1.0, None, 2.0, 1.0, 7.0), (2.0, 1.0, 1.0, 1.0, 3.0)]
+    typed = spark.createDataFrame(rows, "A101 double, A601 double, A602 double, A202 double, A301_01 double")
     spec = replace(DEFAULT, missing_codes=(-9.0, 7.0), drop_missing_level=True)
-    clean = Survey(spark, small, spec).clean
-    counts = significance.answer_counts(clean, ["A301_01"], ["survey_code"], spec)
-    assert counts.where("value IN (-9, 7) OR level IN (-9, 7) OR level IS NULL").isEmpty()
-    coded = "A401 IN (-9, 7) OR A601 = -9 OR A202 = -9"
-    assert clean.where(coded).isEmpty() and not Survey(spark, small).clean.where(coded).isEmpty()
+    counts = significance.answer_counts(valid_answers(typed, spec), ["A301_01"], [], spec)
+    found = {(r["segment"], r["level"], r["value"]): r["n"] for r in counts.collect()}
+    assert found == {
+        ("A601", 1.0, None): 1, ("A601", 2.0, 2.0): 1, ("A602", 1.0, None): 1, ("A602", 1.0, 2.0): 1,
+        ("A602", 2.0, None): 1, ("A202", 1.0, None): 2,
+    }
+    kept = significance.answer_counts(valid_answers(typed), ["A301_01"], [])
+    assert kept.where("value = -9").count() == 3 and kept.where("level IS NULL").count() == 1

@@ -76,14 +76,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("found", lambda s: s["base"])
-    counts = {
-        f"n_{kind}": F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-        for kind in personal_data.KINDS
-    }
     return rows.withColumn("base", base).select(
         "doc_id",
-        *(column.alias(name) for name, column in counts.items()),
+        *map(count, personal_data.KINDS),
         F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.llm import queries
 from tallyspark.llm.personal_data import KINDS, made_up_examples, mask, pattern_spans, spans, train, valid
 from tallyspark.llm.tagger import Tagger
 
@@ -75,3 +76,12 @@ def test_spans_and_masks(spark, tagger):
     assert got[3:5] == ["Call <phone> or <ip>.", "<card>"]
     assert got[5] == long.replace("jo.ex@mail.example.org", "<email>")
     assert mask(docs.limit(0), tagger=tagger).count() == 0
+
+
+def test_job_counts_each_kind(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    texts = [(1, "a@b.example, c@d.example and 10.0.0.1"), (2, None), (3, "+49 170 1234567")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [(2, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 1)]
+    assert rows[0]["spans"] == "email:0:11,email:13:24,ip:29:37" and rows[1]["spans"] == ""

@@ -16,10 +16,12 @@ are equal in id and text get equal numbers and are taken or left together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.tables import free_name
+from tallyspark.llm.tables import free_name, small_side
 from tallyspark.session import materialize
 
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
@@ -120,12 +122,14 @@ def mix(
             (F.col("words") * (F.col("expected") - F.floor("expected"))).alias("open"),
         )
     )
+    # One row per source and document weight: with few of them, the documents need no shuffle.
+    near = small_side(plan)
     ranked = (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("s_")) & (F.col("weight") == F.col("doc_weight")))
+        rows.join(near(plan), F.col("source").eqNullSafe(F.col("s_")) & (F.col("weight") == F.col("doc_weight")))
         .where((F.col("part") > 0) & (F.col("size") > 0))
         .select("source", "size", _rank(F.col("u"), F.col("part")).alias("rank"))
     )
-    cuts = _cuts(ranked, plan.groupBy(F.col("s_").alias("source")).agg(F.sum("open").alias("open")))
+    cuts = _cuts(ranked, plan.groupBy(F.col("s_").alias("source")).agg(F.sum("open").alias("open")), near)
     plan = plan.join(cuts.select(F.col("source").alias("c_"), "cut"), F.col("s_").eqNullSafe(F.col("c_")), "left").drop("c_")
     row_, plan_ = free_name(docs.columns, "row_"), free_name(docs.columns, "plan_")
     plan = plan.select(F.struct("*").alias(plan_))
@@ -139,13 +143,13 @@ def mix(
     same = F.col("source").eqNullSafe(F.col(f"{plan_}.s_"))
     return (
         docs.withColumn(row_, row)
-        .join(plan, same & (F.col(f"{row_}.weight") == F.col(f"{plan_}.doc_weight")))
+        .join(near(plan), same & (F.col(f"{row_}.weight") == F.col(f"{plan_}.doc_weight")))
         .withColumn(into, result)
         .drop(row_, plan_)
     )
 
 
-def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
+def _cuts(ranked: DataFrame, wanted: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per source the highest rank that is taken, so that the words taken come nearest to `open`."""
     bins = ranked.groupBy("source", F.floor(F.col("rank") * BINS).alias("bin")).agg(F.sum("size").alias("words"))
     order = Window.partitionBy("source").orderBy("bin")
@@ -161,7 +165,7 @@ def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     last = last.select(F.col("source").alias("l_"), "last.*")
     inside = ranked.join(
-        last, F.col("source").eqNullSafe(F.col("l_")) & (F.floor(F.col("rank") * BINS) == F.col("bin"))
+        near(last), F.col("source").eqNullSafe(F.col("l_")) & (F.floor(F.col("rank") * BINS) == F.col("bin"))
     )
     so_far = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
     best = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(written_rows: DataFrame, most: int = 100_000) -> Callable[[DataFrame], DataFrame]:
+    """How to join a short table to a long one: broadcast it if `written_rows` has at most `most` rows.
+
+    A larger one is left to Spark, which shuffles both sides.
+    """
+    return F.broadcast if written_rows.count() <= most else lambda df: df

@@ -15,7 +15,7 @@ document: what the first of them keeps, all of them keep.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,19 +49,18 @@ def sentences(text: str) -> Iterator[tuple[int, int, int, int]]:
         start = end
 
 
-def runs(text: str | None, min_words: int, min_sentences: int) -> list[tuple[int, int, int]]:
-    """(hash, first sentence, end) of the shortest run from each sentence that is long enough."""
+def runs(text: str | None, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and ends of the shortest runs that are long enough, from the first sentence, the second and so on."""
     found = list(sentences(text or ""))
-    if len(found) < min_sentences:
-        return []
     hashes = np.array([h for *_, h in found], np.uint64)
     total = np.concatenate(([0], np.cumsum([n for _, _, n, _ in found])))
     ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(found)) + min_sentences)
-    signed = [xxh3_64_intdigest(hashes[k:e].tobytes()) - 2**63 for k, e in enumerate(ends) if e <= len(found)]
-    return [(h, k, int(ends[k])) for k, h in enumerate(signed)]
+    ends = ends[ends <= len(found)].astype(np.int32)
+    signed = (xxh3_64_intdigest(hashes[k:e].tobytes()) - 2**63 for k, e in enumerate(ends))
+    return np.fromiter(signed, np.int64, len(ends)), ends
 
 
-def cut(text: str, removed: list) -> str:
+def cut(text: str, removed: Iterable[tuple[int, int]]) -> str:
     """The text without the sentences of the given (first, end) runs."""
     gone = {k for first, end in removed for k in range(first, end)}
     return "".join(text[a:b] for k, (a, b, *_) in enumerate(sentences(text)) if k not in gone)
@@ -80,13 +79,13 @@ def remove_repeats(
     Adds a column, named by `into`, with the number of characters removed.
     """
 
-    @F.pandas_udf("array<struct<run:long,first:int,end:int>>")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([runs(text, min_words, min_sentences) for text in texts])
+    @F.pandas_udf("run array<long>, end array<int>")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([runs(text, min_words, min_sentences) for text in texts], columns=["run", "end"])
 
-    spread = docs.select(
-        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.explode(found(text_column)).alias("r")
-    ).select("id", "text_hash", "r.*")
+    spread = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), found(text_column).alias("r"))
+    spread = spread.select("id", "text_hash", F.posexplode(F.arrays_zip("r.run", "r.end")).alias("first", "r"))
+    spread = spread.select("id", "text_hash", "r.run", "first", "r.end")
     spread = written(spread, "runs")  # read twice, hashed once
     place = F.struct("id", "text_hash", "first")
     heads = spread.groupBy("run").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -99,15 +98,14 @@ def remove_repeats(
     )
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series(
-            [t if r is None else cut(t, [(x["first"], x["end"]) for x in r]) for t, r in zip(texts, removed, strict=True)]
-        )
+    def shortened(texts: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, firsts, ends, strict=True)
+        return pd.Series([t if a is None else cut(t, zip(a.tolist(), b.tolist(), strict=True)) for t, a, b in rows], dtype=object)
 
     gone_ = free_name(docs.columns, "gone_")
     gone = gone.select(F.struct("*").alias(gone_))
     key = F.col(id_column).eqNullSafe(F.col(f"{gone_}.id_")) & (F.xxhash64(text_column) == F.col(f"{gone_}.hash_"))
     new = free_name(docs.columns, "new_")
-    joined = docs.join(gone, key, "left").withColumn(new, shortened(F.col(text_column), F.col(f"{gone_}.runs_")))
+    joined = docs.join(gone, key, "left").withColumn(new, shortened(text_column, f"{gone_}.runs_.first", f"{gone_}.runs_.end"))
     removed = F.coalesce(F.length(text_column) - F.length(new), F.lit(0)).cast("long")
     return joined.withColumn(into, removed).withColumn(text_column, F.col(new)).drop(gone_, new)

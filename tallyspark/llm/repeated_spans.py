@@ -15,7 +15,7 @@ document: what the first of them keeps, all of them keep.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,21 +49,28 @@ def sentences(text: str) -> Iterator[tuple[int, int, int, int]]:
         start = end
 
 
-def runs(text: str | None, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and ends of the shortest runs that are long enough, from the first sentence, the second and so on."""
+def run_ends(words: list[int], min_words: int, min_sentences: int) -> np.ndarray:
+    """Ends of the shortest runs that are long enough, from the first sentence, the second and so on."""
+    total = np.concatenate(([0], np.cumsum(words)))
+    ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(words)) + min_sentences)
+    return ends[ends <= len(words)]
+
+
+def runs(text: str | None, min_words: int, min_sentences: int) -> np.ndarray:
+    """Hashes of these runs, in order of their first sentences."""
     found = list(sentences(text or ""))
     hashes = np.array([h for *_, h in found], np.uint64)
-    total = np.concatenate(([0], np.cumsum([n for _, _, n, _ in found])))
-    ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(found)) + min_sentences)
-    ends = ends[ends <= len(found)].astype(np.int32)
+    ends = run_ends([n for _, _, n, _ in found], min_words, min_sentences)
     signed = (xxh3_64_intdigest(hashes[k:e].tobytes()) - 2**63 for k, e in enumerate(ends))
-    return np.fromiter(signed, np.int64, len(ends)), ends
+    return np.fromiter(signed, np.int64, len(ends))
 
 
-def cut(text: str, removed: Iterable[tuple[int, int]]) -> str:
-    """The text without the sentences of the given (first, end) runs."""
-    gone = {k for first, end in removed for k in range(first, end)}
-    return "".join(text[a:b] for k, (a, b, *_) in enumerate(sentences(text)) if k not in gone)
+def cut(text: str, removed: np.ndarray, min_words: int, min_sentences: int) -> str:
+    """The text without the sentences of the runs that begin at the given ones."""
+    found = list(sentences(text))
+    ends = run_ends([n for _, _, n, _ in found], min_words, min_sentences)
+    gone = {k for first in removed.tolist() for k in range(first, ends[first])}
+    return "".join(text[a:b] for k, (a, b, *_) in enumerate(found) if k not in gone)
 
 
 def remove_repeats(
@@ -79,13 +86,14 @@ def remove_repeats(
     Adds a column, named by `into`, with the number of characters removed.
     """
 
-    @F.pandas_udf("run array<long>, end array<int>")
-    def found(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([runs(text, min_words, min_sentences) for text in texts], columns=["run", "end"])
+    @F.pandas_udf("array<long>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([runs(text, min_words, min_sentences) for text in texts], dtype=object)
 
-    spread = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), found(text_column).alias("r"))
-    spread = spread.select("id", "text_hash", F.posexplode(F.arrays_zip("r.run", "r.end")).alias("first", "r"))
-    spread = spread.select("id", "text_hash", "r.run", "first", "r.end")
+    # The end of a run follows from its first sentence, so it need not be shuffled.
+    spread = docs.select(
+        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(found(text_column)).alias("first", "run")
+    )
     spread = written(spread, "runs")  # read twice, hashed once
     place = F.struct("id", "text_hash", "first")
     heads = spread.groupBy("run").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -94,18 +102,18 @@ def remove_repeats(
     later = spread.join(heads, "run").where(~place.eqNullSafe(F.col("head")))
     # A document has no more runs than sentences.
     gone = later.groupBy(F.col("id").alias("id_"), F.col("text_hash").alias("hash_")).agg(
-        F.collect_set(F.struct("first", "end")).alias("runs_")
+        F.collect_set("first").alias("firsts_")
     )
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.Series:
-        rows = zip(texts, firsts, ends, strict=True)
-        return pd.Series([t if a is None else cut(t, zip(a.tolist(), b.tolist(), strict=True)) for t, a, b in rows], dtype=object)
+    def shortened(texts: pd.Series, firsts: pd.Series) -> pd.Series:
+        rows = zip(texts, firsts, strict=True)
+        return pd.Series([t if removed is None else cut(t, removed, min_words, min_sentences) for t, removed in rows], dtype=object)
 
     gone_ = free_name(docs.columns, "gone_")
     gone = gone.select(F.struct("*").alias(gone_))
     key = F.col(id_column).eqNullSafe(F.col(f"{gone_}.id_")) & (F.xxhash64(text_column) == F.col(f"{gone_}.hash_"))
     new = free_name(docs.columns, "new_")
-    joined = docs.join(gone, key, "left").withColumn(new, shortened(text_column, f"{gone_}.runs_.first", f"{gone_}.runs_.end"))
+    joined = docs.join(gone, key, "left").withColumn(new, shortened(text_column, f"{gone_}.firsts_"))
     removed = F.coalesce(F.length(text_column) - F.length(new), F.lit(0)).cast("long")
     return joined.withColumn(into, removed).withColumn(text_column, F.col(new)).drop(gone_, new)

@@ -1,10 +1,10 @@
 """Score texts with an n-gram language model kept in a log-frequency Bloom filter.
 
 Word pairs are counted over all training texts.  A pair seen c times enters the filter
-under the levels 1 to log2(c); a worker reads a count back by asking for one level after
-the other until one is missing (Talbot and Osborne 2007).  Pairs seen once count as
-unseen.  The probability of a word mixes the pair's share with the word's own smoothed
-share, so that unseen pairs and words keep a chance.
+under the levels 0 to log2(c); a worker reads a count back by asking for one level after
+the other until one is missing (Talbot and Osborne 2007).  The probability of a word mixes
+the pair's share with the word's own smoothed share, so that unseen pairs and words keep a
+chance.
 
 Words are separated by ASCII white space and A-Z are lower-cased; each text ends with an
 end mark, which counts as a word and also stands before the first word.  Null counts as an
@@ -69,11 +69,11 @@ def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
 
 
 def build_filter(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter of bits that holds pairs with counts of at least 2."""
+    """A filter of bits that holds every pair with the magnitude of its count."""
     levels = np.frexp(counts.astype(np.float64))[1] - 1
-    size = max(64, int(levels.sum()) * BITS // 8 * 8)
+    size = max(64, int((levels + 1).sum()) * BITS // 8 * 8)
     bits = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
+    for level in range(int(levels.max(initial=-1)) + 1):
         for place in _places(grams[levels >= level], level, size):
             bits[place] = True
     return np.packbits(bits)
@@ -81,7 +81,7 @@ def build_filter(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def read_counts(grams: np.ndarray, packed: np.ndarray) -> np.ndarray:
     """The count of each pair as far as its level tells; 0 if unseen."""
-    found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 1
+    found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
     while len(left):
         held = np.ones(len(left), bool)
         for place in _places(grams[left], level, len(packed) * 8):
@@ -153,7 +153,7 @@ def fit(docs: DataFrame, text_column: str = "text") -> Model:
             every, counts = _summed([np.frombuffer(b, np.uint64) for b in rows["hashes"]], [np.frombuffer(b, np.uint32) for b in rows["counts"]])
             out.append((every, counts))
         (words, counts), (grams, often) = out
-        packed = build_filter(grams[often > 1], often[often > 1])
+        packed = build_filter(grams, often)
         return pd.DataFrame([(int(group["part"].iloc[0]), words.tobytes(), counts.tobytes(), packed.tobytes())], columns=["part", "words", "counts", "filter"])
 
     packed = docs.select(F.col(text_column).alias("text")).mapInPandas(counted, "part int, kind int, hashes binary, counts binary")

@@ -27,6 +27,20 @@ def test_filter_keeps_the_order_of_magnitude():
     assert (read[10_000:] > 0).mean() < 0.03
 
 
+def test_pairs_seen_once_are_known(spark):
+    docs = spark.createDataFrame([(1, "red fox runs", "x"), (2, "blue owl sleeps", "x")], SCHEMA)
+    model = fit(docs)
+    new = spark.createDataFrame([(1, "red fox runs", "x"), (2, "red owl runs", "x")], SCHEMA)
+    seen, mixed = (r["f"] for r in new.orderBy("doc_id").select(score(F.col("text"), model, new).alias("f")).collect())
+    assert seen["base_score"] == pytest.approx(mixed["base_score"])
+    # Of two texts, each begins with its first word once; every other pair follows its first word always.
+    own = 2 / (8 + 7 + 1)
+    end = 3 / (8 + 7 + 1)
+    expected = math.log10(0.8 * own + 0.2 / 2) + 2 * math.log10(0.8 * own + 0.2) + math.log10(0.8 * end + 0.2)
+    assert seen["score"] == pytest.approx(expected)
+    assert seen["score"] > mixed["score"]
+
+
 def test_base_score_and_word_order(spark):
     draw = random.Random(5)
     line = "the cat sat on the mat and The dog lay by the door".split()

@@ -1,6 +1,7 @@
 """Remove passages that repeat between or within documents, sentence by sentence.
 
-Every run of consecutive sentences with enough words is hashed.  Runs with equal
+The shortest runs of consecutive sentences with enough words are hashed, from each
+sentence on and up to each sentence; they cover every longer run.  Runs with equal
 hashes are joined over the whole corpus, the first one (least document id, then
 least place) stays, and each sentence that lies in any other one is removed.
 
@@ -49,27 +50,32 @@ def sentences(text: str) -> Iterator[tuple[int, int, int, int]]:
         start = end
 
 
-def run_ends(words: list[int], min_words: int, min_sentences: int) -> np.ndarray:
-    """Ends of the shortest runs that are long enough, from the first sentence, the second and so on."""
-    total = np.concatenate(([0], np.cumsum(words)))
-    ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(words)) + min_sentences)
-    return ends[ends <= len(words)]
+def run_bounds(words: list[int], min_words: int, min_sentences: int) -> list[tuple[int, int]]:
+    """(start, end) of the shortest runs that are long enough, from each sentence on and up to each sentence, in order."""
+
+    def ends(sizes: list[int]) -> list[int]:
+        total = np.concatenate(([0], np.cumsum(sizes)))
+        found = np.maximum(np.searchsorted(total, total[:-1] + min_words), np.arange(len(sizes)) + min_sentences)
+        return found[found <= len(sizes)].tolist()
+
+    size = len(words)
+    return sorted({*enumerate(ends(words)), *((size - end, size - k) for k, end in enumerate(ends(words[::-1])))})
 
 
 def runs(text: str | None, min_words: int, min_sentences: int) -> np.ndarray:
-    """Hashes of these runs, in order of their first sentences."""
+    """Hashes of these runs, in their order."""
     found = list(sentences(text or ""))
     hashes = np.array([h for *_, h in found], np.uint64)
-    ends = run_ends([n for _, _, n, _ in found], min_words, min_sentences)
-    signed = (xxh3_64_intdigest(hashes[k:e].tobytes()) - 2**63 for k, e in enumerate(ends))
-    return np.fromiter(signed, np.int64, len(ends))
+    bounds = run_bounds([n for _, _, n, _ in found], min_words, min_sentences)
+    signed = (xxh3_64_intdigest(hashes[a:b].tobytes()) - 2**63 for a, b in bounds)
+    return np.fromiter(signed, np.int64, len(bounds))
 
 
 def cut(text: str, removed: np.ndarray, min_words: int, min_sentences: int) -> str:
-    """The text without the sentences of the runs that begin at the given ones."""
+    """The text without the sentences of the runs at the given places in that order."""
     found = list(sentences(text))
-    ends = run_ends([n for _, _, n, _ in found], min_words, min_sentences)
-    gone = {k for first in removed.tolist() for k in range(first, ends[first])}
+    bounds = run_bounds([n for _, _, n, _ in found], min_words, min_sentences)
+    gone = {k for place in removed.tolist() for k in range(*bounds[place])}
     return "".join(text[a:b] for k, (a, b, *_) in enumerate(found) if k not in gone)
 
 
@@ -90,30 +96,30 @@ def remove_repeats(
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([runs(text, min_words, min_sentences) for text in texts], dtype=object)
 
-    # The end of a run follows from its first sentence, so it need not be shuffled.
+    # The sentences of a run follow from its place among the runs of its text, so they need not be shuffled.
     spread = docs.select(
-        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(found(text_column)).alias("first", "run")
+        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(found(text_column)).alias("nth", "run")
     )
     spread = written(spread, "runs")  # read twice, hashed once
-    place = F.struct("id", "text_hash", "first")
+    place = F.struct("id", "text_hash", "nth")
     heads = spread.groupBy("run").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Kept apart from the join below, so that Spark can split the rows of a very frequent run there.
     heads = materialize(heads)
     later = spread.join(heads, "run").where(~place.eqNullSafe(F.col("head")))
-    # A document has no more runs than sentences.
+    # A document has at most two runs for each sentence.
     gone = later.groupBy(F.col("id").alias("id_"), F.col("text_hash").alias("hash_")).agg(
-        F.collect_set("first").alias("firsts_")
+        F.collect_set("nth").alias("places_")
     )
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, firsts: pd.Series) -> pd.Series:
-        rows = zip(texts, firsts, strict=True)
+    def shortened(texts: pd.Series, places: pd.Series) -> pd.Series:
+        rows = zip(texts, places, strict=True)
         return pd.Series([t if removed is None else cut(t, removed, min_words, min_sentences) for t, removed in rows], dtype=object)
 
     gone_ = free_name(docs.columns, "gone_")
     gone = gone.select(F.struct("*").alias(gone_))
     key = F.col(id_column).eqNullSafe(F.col(f"{gone_}.id_")) & (F.xxhash64(text_column) == F.col(f"{gone_}.hash_"))
     new = free_name(docs.columns, "new_")
-    joined = docs.join(gone, key, "left").withColumn(new, shortened(text_column, f"{gone_}.firsts_"))
+    joined = docs.join(gone, key, "left").withColumn(new, shortened(text_column, f"{gone_}.places_"))
     removed = F.coalesce(F.length(text_column) - F.length(new), F.lit(0)).cast("long")
     return joined.withColumn(into, removed).withColumn(text_column, F.col(new)).drop(gone_, new)

@@ -36,6 +36,14 @@ def test_only_the_first_place_keeps_a_passage(spark):
     }
 
 
+def test_short_sentences_at_either_end_of_a_passage_go(spark):
+    # Made-up passage for the test.
+    passage = f"So it was. {PASSAGE}Nobody ever asked. "
+    docs = spark.createDataFrame([(k, f"Text {k} opens here. {passage}Text {k} closes.", "a", "b") for k in range(3)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in remove_repeats(docs).collect()}
+    assert got == {0: f"Text 0 opens here. {passage}Text 0 closes.", 1: "Text 1 opens here. Text 1 closes.", 2: "Text 2 opens here. Text 2 closes."}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 

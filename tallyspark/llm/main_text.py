@@ -2,16 +2,17 @@
 
 Pages of a host are sorted by URL path, so that neighbours come from the same part of
 the site and share its menus, notices and footers.  The text lines of a page are aligned
-with those of the pages before and after it by a longest common subsequence, and shared
-lines go.  Two things bound this:
+by a longest common subsequence with those of the nearest page before it that is no near
+copy of it, or else the nearest after it, and shared lines go.  Two things bound this:
 
-* What a page itself marks as its article stays, shared or not, for copies of one article
-  often lie next to each other; and then lines outside of the article go.
+* Shared lines come back if they stand in what the page itself marks as its article, for
+  articles may have a heading or a sentence in common.  The mark also decides alone where
+  there is no page to compare with.
 * Elements that are no text of the page (menus, forms, scripts, adverts, comments and the
   like, by tag or class) go everywhere, shared or not.
 
-Pages at the edge of a partition have one neighbour.  Null counts as an empty page; pages
-without a host are compared with none.
+Only pages of one partition are compared.  Null counts as an empty page; pages without a
+host are compared with none.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -104,11 +106,52 @@ def shared(one: list[Line], other: list[Line]) -> set[int]:
     return found
 
 
-def main_text(page: list[Line], neighbours: list[list[Line]]) -> str:
-    if any(line.in_article for line in page):
-        return "\n".join(line.text for line in page if line.in_article)
-    gone = set().union(*(shared(page, other) for other in neighbours))
-    return "\n".join(line.text for k, line in enumerate(page) if k not in gone)
+def near_copies(one: list[Line], other: list[Line]) -> bool:
+    """Whether two pages have nearly the same text, so that their shared lines are no mark of the site."""
+    if one == other:
+        return True
+    both = shared(one, other)
+    if not both:
+        return False
+    for page, same in ((one, both), (other, shared(other, one))):
+        if 5 * sum(len(page[k].text) for k in same) >= 4 * sum(len(line.text) for line in page):
+            return True
+    # Edited lines count as different above, but have most words in common.
+    left, right = ({w for line in {*a} - {*b} for w in line.text.split()} for a, b in ((one, other), (other, one)))
+    return 2 * len(left & right) > len(left | right)
+
+
+def main_text(page: list[Line], other: list[Line] | None) -> str:
+    """The lines that `other`, a page of the same site, does not share, and those of the article."""
+    if other is None or near_copies(page, other):
+        marked = any(line.in_article for line in page)
+        return "\n".join(line.text for line in page if line.in_article or not marked)
+    gone = shared(page, other)
+    return "\n".join(line.text for k, line in enumerate(page) if line.in_article or k not in gone)
+
+
+def texts(pages: Iterable[tuple]) -> Iterator[tuple]:
+    """(id, url, text) of sorted pages, given as (id, url, host, lines)."""
+    before, other, waiting = (None, None, None, []), None, []
+    for page in pages:
+        if not page[3]:
+            yield page[0], page[1], ""
+            continue
+        if not page[2] or page[2] != before[2]:
+            yield from ((p[0], p[1], main_text(p[3], None)) for p in waiting)
+            other, waiting = None, []
+        elif not near_copies(page[3], before[3]):
+            other = before[3]
+            yield from ((p[0], p[1], main_text(p[3], page[3])) for p in waiting)
+            waiting = []
+        elif page[3] == before[3]:
+            page = (*page[:3], before[3])  # equal pages are held once
+        if other is None:
+            waiting.append(page)
+        else:
+            yield page[0], page[1], main_text(page[3], other)
+        before = page
+    yield from ((p[0], p[1], main_text(p[3], None)) for p in waiting)
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -122,23 +165,10 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     near = rows.repartitionByRange("host", "path", "url", "id").sortWithinPartitions("host", "path", "url", "id")
 
     def extracted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def parsed() -> Iterator[tuple]:
-            for frame in frames:
-                for row in frame.itertuples(index=False):
-                    yield row.id, row.url, row.host or None, lines(row.html)
-            yield None, None, None, []
-
-        out, before, now = [], (None, None, None, []), None
-        for after in parsed():
-            if now is not None:
-                others = [p[3] for p in (before, after) if now[2] and p[2] == now[2]]
-                out.append((now[0], now[1], main_text(now[3], others)))
-                before = now
-            now = after
-            if len(out) == 1000:
-                yield pd.DataFrame(out, columns=["id", "url", "text"])
-                out = []
-        yield pd.DataFrame(out, columns=["id", "url", "text"])
+        parsed = ((row.id, row.url, row.host, lines(row.html)) for frame in frames for row in frame.itertuples(index=False))
+        found = texts(parsed)
+        while out := list(islice(found, 1000)):
+            yield pd.DataFrame(out, columns=["id", "url", "text"])
 
     kind = dict(rows.dtypes)["id"]
     return near.select("id", "url", "host", "html").mapInPandas(extracted, f"id {kind}, url string, text string")

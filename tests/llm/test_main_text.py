@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyspark.llm.main_text import extract, lines, shared
+from tallyspark.llm.main_text import extract, lines, shared, texts
 
 SCHEMA = "page_id long, url string, html string, host string"
 
@@ -31,6 +31,23 @@ def test_shared_lines_and_markup_go(spark):
         assert got[page].replace("Site name\n", "").replace("\nAll rights reserved", "") == story
 
 
+def test_alignment_decides_outside_of_the_article():
+    def page(name: str, lead: str, body: str) -> tuple:
+        article = f"<article><h1>Weather</h1><p>{body}</p></article>"
+        return name, None, "a.example", lines(f"<p>Daily news</p><p>{lead}</p>{article}<p>Call us</p>")
+
+    rain, sun = "Rain fell all night over the hills.", "Sunshine returns on Friday with warm winds."
+    pages = [page("a", "A wet week", rain), page("b", "A wet week", rain), page("c", "Bright days", sun)]
+    got = {k: text for k, _, text in texts(pages)}
+    wet = f"A wet week\nWeather\n{rain}"
+    assert got == {"a": wet, "b": wet, "c": f"Bright days\nWeather\n{sun}"}
+
+
+def test_copies_without_an_article_keep_their_text():
+    pages = [(k, None, "a.example", lines("<p>Same story</p><p>Told twice</p>")) for k in range(2)]
+    assert [text for *_, text in texts(pages)] == ["Same story\nTold twice"] * 2
+
+
 def test_longest_common_subsequence():
     one, other = (lines("".join(f"<p>{c}</p>" for c in text)) for text in ("abcbdab", "bdcaba"))
     assert len(shared(one, other)) == 4

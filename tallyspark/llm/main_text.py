@@ -9,7 +9,8 @@ copy of it, or else the nearest after it, and shared lines go.  Two things bound
   articles may have a heading or a sentence in common.  The mark also decides alone where
   there is no page to compare with.
 * Elements that are no text of the page (menus, forms, scripts, adverts, comments and the
-  like, by tag or class) go everywhere, shared or not.
+  like, by tag or class) go everywhere, shared or not.  Wrappers that hold an article stay,
+  whatever their class.
 
 Only pages of one partition are compared.  Null counts as an empty page; pages without a
 host are compared with none.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -34,10 +36,14 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg"}
 NO_TEXT = RAW | set("head nav header footer aside form button select menu dialog".split())
+WRAPPERS = {"form", "header"}  # of these, some hold the whole page
 NO_TEXT_CLASS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored)\b""",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored",
     re.I,
 )
+ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s=/"']++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++))""")
+#: Start tags that end an open paragraph.
+ENDS_P = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
 
 
 class Line(NamedTuple):
@@ -45,44 +51,94 @@ class Line(NamedTuple):
     in_article: bool
 
 
+class Skipped(NamedTuple):
+    place: int  # among the open elements
+    size: int  # lines before it
+    before: list[str]  # text before it in its line
+    final: bool  # whether it goes even if it holds an article
+
+
+def no_text(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no text of the page."""
+    return any(
+        name.lower() in ("class", "id", "role") and any(map(NO_TEXT_CLASS.fullmatch, "".join(values).split()))
+        for name, *values in ATTRIBUTE.findall(attributes)
+    )
+
+
 def lines(page: str | None) -> list[Line]:
     """The text blocks of a page, without elements that are no text of it."""
     page = page or ""
     found: list[Line] = []
     held: list[str] = []
-    skipped, depth, article, at = "", 0, 0, 0
+    elements: list[str] = []  # open ones; inline ones only within skipped ones
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag among them
+    skipped: list[Skipped] = []
+    at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            found.append(Line(text, article > 0))
+            found.append(Line(text, bool(places["article"] or places["main"])))
         held.clear()
 
+    def end(place: int) -> None:
+        """End the open elements from a place on."""
+        close()
+        while skipped and skipped[-1].place >= place:
+            last = skipped.pop()
+            del found[last.size :]
+            held[:] = last.before
+            if last.place > place:
+                close()
+        while len(elements) > place:
+            places[elements.pop()].pop()
+
     while match := MARKUP.search(page, at):
-        if not skipped:
-            held.append(page[at : match.start()])
+        held.append(page[at : match.start()])
         at = match.end()
         if not match[2]:
             continue
-        tag, ends = match[2].lower(), bool(match[1])
-        if skipped:
-            depth += (tag == skipped) * (-1 if ends else 1)
-            skipped = skipped if depth else ""
+        tag, inline = match[2].lower(), match[2].lower() in INLINE
+        if match[1]:
+            if not inline:
+                close()
+            if places[tag]:
+                end(places[tag][-1])
+                if not inline:
+                    close()
             continue
-        if tag in INLINE:
-            held.append(" " if tag == "br" else "")
-        else:
+        if tag in ENDS_P and places["p"]:
+            end(places["p"][-1])
+        if tag == "li" and places["li"] and places["li"][-1] > max(places[k][-1] if places[k] else -1 for k in ("ul", "ol", "menu")):
+            end(places["li"][-1])
+        if tag == "body" and places["head"]:
+            end(places["head"][-1])
+        if not inline:
             close()
+        elif tag == "br":
+            held.append(" ")
+        if tag in VOID:
+            continue
+        if tag in RAW:  # its content is no markup
+            last = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
+            at = last.end() if last else len(page)
+            continue
+        final = bool(skipped) and skipped[-1].final
         if tag in ("article", "main"):
-            article = max(0, article + (-1 if ends else 1))
-        elif not ends and tag not in VOID and (tag in NO_TEXT or NO_TEXT_CLASS.search(match[3])):
-            if tag in RAW:  # its content is no markup
-                end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            else:
-                skipped, depth = tag, 1
-    if not skipped:
-        held.append(page[at:])
+            if skipped and not final and not no_text(match[3]):
+                for wrapper in reversed(skipped):
+                    if text := " ".join(html.unescape("".join(wrapper.before)).split()):
+                        found.insert(wrapper.size, Line(text, False))
+                skipped.clear()
+        elif not final and tag not in ("html", "body") and (tag in NO_TEXT or no_text(match[3])):
+            skipped.append(Skipped(len(elements), len(found), held[:], tag in NO_TEXT - WRAPPERS))
+            held.clear()
+        if skipped or not inline:
+            places[tag].append(len(elements))
+            elements.append(tag)
+    held.append(page[at:])
+    end(0)
     close()
     return found
 

@@ -60,5 +60,29 @@ def test_broken_markup_ends():
     assert len(lines("<div>" * 20_000 + "deep")) == 1
 
 
+def test_wrappers_of_an_article_stay():
+    story = "<article><p>Story</p></article>"
+    for page in (
+        f'<body class="single right-sidebar">{story}</body>',
+        f'<body class="sidebar">{story}</body>',
+        f'<div class="content has-banner">{story}</div>',
+        f'<div class="banner"><nav>Menu</nav>{story}</div>',
+        f'<form id="page"><div class="menu">Menu</div>{story}</form>',
+        f'{story}<div class="comments"><article class="comment">Nice!</article></div>',
+        f'<aside>{story.replace("Story", "Other")}</aside>{story}',
+    ):
+        assert [tuple(line) for line in lines(page)] == [("Story", True)], page
+
+
+def test_skipped_elements_end_where_html_ends_them():
+    def found(page: str) -> list[str]:
+        return [line.text for line in lines(page)]
+
+    assert found('<p class="notice">Closed today<p>One<p>Two') == ["One", "Two"]
+    assert found('<div><p class="notice">Closed today</div>One') == ["One"]
+    assert found('<ul><li class="ad">Buy<ul><li>now</ul><li>One<li>Two</ul>Three') == ["One", "Two", "Three"]
+    assert found('<p>One <span class="ad">Buy <span>now</span> here</span>and two</p>') == ["One and two"]
+
+
 def test_empty_table(spark):
     assert extract(spark.createDataFrame([], SCHEMA)).count() == 0

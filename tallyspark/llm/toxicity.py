@@ -139,7 +139,7 @@ def telling_words(toxic: list[set[str]], clean: list[set[str]]) -> tuple[dict[st
     """
 
     def beginnings(text: set[str]) -> set[str]:
-        return {w[:k] for w in text for k in (4, 5, 6) if len(w) > k} | {f"{w} " for w in text if len(w) > LENGTH}
+        return {w[:k] for w in text for k in (4, 5, 6) if len(w) > k} | {f"{w} " for w in text if len(w) >= LENGTH}
 
     left = [beginnings(text) for text in toxic]
     common = Counter(b for text in clean for b in beginnings(text))

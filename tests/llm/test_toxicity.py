@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.toxicity import DECAY, LENGTH, Model, features, fit, kernel, score
+from tallyspark.llm.toxicity import DECAY, LENGTH, Model, features, fit, kernel, score, train
 
 INSULTS = ("grumblot", "snarfwit", "plonkhead")  # made up for the test
 SCHEMA = "doc_id long, text string, toxic int, score string"
@@ -56,6 +56,16 @@ def test_held_out_texts_with_changed_insults(spark):
     assert len(wrong) <= 2, wrong
 
 
+def test_insults_of_three_letters():
+    draw = random.Random(4)
+    plain = ["".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randint(3, 9))) for _ in range(300)]
+    clean = [" ".join(draw.choices(plain, k=30)) for _ in range(200)]
+    toxic = [f"{text} vyx" for text in clean[:60]]  # an insult made up for the test
+    model = train(toxic, clean[60:])
+    insult, *others = model.margins(["vyx", *plain])
+    assert insult > max(others)
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a text", None, "x")], SCHEMA)
     assert docs.select(score(F.col("text"), fit(docs), docs).alias("f")).first()["f"]["score"] < 0.5

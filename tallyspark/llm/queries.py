@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tallyspark.llm import (
     benchmark_overlap,
     fingerprint,
+    frequent_lines,
     language,
     language_model,
     main_text,
     near_duplicates,
     personal_data,
+    ranked_search,
     repeated_spans,
+    resampling,
     source_mix,
     toxicity,
 )
@@ -146,3 +149,23 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract(read(spark, folder, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def without_frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share."""
+    docs = frequent_lines.drop_frequent_lines(read(spark, folder, "documents"))
+    return docs.select(
+        "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "text"
+    )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each test item."""
+    index, size = ranked_search.build_index(read(spark, folder, "documents"))
+    return ranked_search.search(index, size, read(spark, folder, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the test items."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

@@ -94,8 +94,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    learned = docs.join(labels.select("doc_id", "toxic"), "doc_id").where(fold("doc_id", 5) != 0)
-    model = toxicity.fit(learned)
+    model = toxicity.fit(docs, labels.where(fold("doc_id", 5) != 0))
     rows = docs.select("doc_id", toxicity.score(F.col("text"), model, docs).alias("found"))
     return rows.select(
         "doc_id",

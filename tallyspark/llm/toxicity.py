@@ -10,7 +10,8 @@ as one word.  A sentence, and so a text, is as toxic as its worst word.  Labels
 per text.  A sentence of a toxic text is labelled toxic if it has a word that begins
 as many toxic texts' words do and clean texts' words do not.
 
-Null, empty and wordless texts get the score of a text with no telling word.
+Null, empty and wordless texts get the score of a text with no telling word.  Equal texts get
+equal scores, whatever their length; of equally toxic words the last in the alphabet is named.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ MARKS = re.compile(r"[\W_]+")
 
 
 def words(text: str | None) -> set[str]:
-    """The distinct words of a text, each of at most WIDTH letters."""
-    lower = (text or "").lower()
+    """The distinct words of a text, each of at most WIDTH letters; NUL characters do not count."""
+    lower = (text or "").lower().replace("\0", "")
     found = {w.strip(punctuation) for w in lower.split()}
     found.update(MARKS.sub("", m) for m in SPACED.findall(lower))
     for long in [w for w in found if len(w) > WIDTH]:
@@ -221,16 +222,18 @@ def _centred(model: Model, toxic: list[set[str]], clean: list[set[str]]) -> Mode
     return model
 
 
-def fit(docs: DataFrame, max_toxic: int = 1000, max_clean: int = 4000, landmarks: int = 96) -> Model:
-    """Fit to a sample of documents with columns doc_id, text and toxic (0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 1000, max_clean: int = 4000, landmarks: int = 96) -> Model:
+    """Fit to a sample of labelled documents: `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1).
 
-    About `max_toxic` and `max_clean` labelled documents are read, chosen by a hash of
-    their ids; a smaller table is read whole.
+    About `max_toxic` and `max_clean` labels are drawn by a hash of their ids, and only the texts of
+    these are fetched; a smaller table is read whole.
     """
-    counts = {r["toxic"]: r["count"] for r in docs.groupBy("toxic").count().collect()}
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, max_toxic / max(1, counts.get(1, 0))).otherwise(max_clean / max(1, counts.get(0, 0)))
-    rows = docs.where(F.col("toxic").isin(0, 1) & (draw < share)).select("text", "toxic").dropDuplicates().toPandas()
+    drawn = labels.where(draw < share).distinct()  # a few thousand ids
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct().toPandas()
     rows = rows.sort_values(["toxic", "text"])
     return train(rows["text"][rows["toxic"] == 1].tolist(), rows["text"][rows["toxic"] == 0].tolist(), landmarks)
 

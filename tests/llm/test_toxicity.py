@@ -45,10 +45,12 @@ def test_held_out_texts_with_changed_insults(spark):
 
     rows = [(k, text(INSULTS[k % 3] if k % 4 == 0 else None), int(k % 4 == 0), "x") for k in range(400)]
     rows += [(900, None, 0, "x"), (901, "unlabelled", None, "x"), rows[0]]
-    model = fit(spark.createDataFrame(rows, SCHEMA))
+    labelled = spark.createDataFrame(rows, SCHEMA)
+    model = fit(labelled, labelled)
     changed = ["grumblot", "GRUMBLOT!", "grum.blot", "snarrfwit", "plonk-head", "p l o n k h e a d", "snarfwits"]
     new = [(k, text(w), 1, "x") for k, w in enumerate(changed)] + [(100 + k, text(None), 0, "x") for k in range(60)]
-    new += [(200, None, 0, "x"), (201, "", 0, "x"), (202, " ?!", 0, "x")]
+    new += [(200, None, 0, "x"), (201, "", 0, "x"), (202, " ?!", 0, "x"), (203, "a\0b \0\0\0 \0c\0", 0, "x")]
+    new += [(204, " ".join(plain) * 500, 0, "x")]
     docs = spark.createDataFrame(new, SCHEMA)
     got = docs.select("toxic", "text", score(F.col("text"), model, docs).alias("f")).collect()
     assert all(0 <= r["f"]["score"] <= 1 for r in got)
@@ -68,4 +70,5 @@ def test_insults_of_three_letters():
 
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a text", None, "x")], SCHEMA)
-    assert docs.select(score(F.col("text"), fit(docs), docs).alias("f")).first()["f"]["score"] < 0.5
+    assert docs.select(score(F.col("text"), fit(docs, docs), docs).alias("f")).first()["f"]["score"] < 0.5
+    assert docs.limit(0).select(score(F.col("text"), fit(docs, docs), docs)).count() == 0

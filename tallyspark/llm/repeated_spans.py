@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyspark.llm.tables import free_name, written
+from tallyspark.llm.tables import free_name, hash_filter, written
 from tallyspark.session import materialize
 
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
@@ -105,7 +105,9 @@ def remove_repeats(
     heads = spread.groupBy("run").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Kept apart from the join below, so that Spark can split the rows of a very frequent run there.
     heads = materialize(heads)
-    later = spread.join(heads, "run").where(~place.eqNullSafe(F.col("head")))
+    # Most runs occur once; they need not be shuffled again.
+    again = spread.where(hash_filter(heads, "run")("run"))
+    later = again.join(heads, "run").where(~place.eqNullSafe(F.col("head")))
     # A document has at most two runs for each sentence.
     gone = later.groupBy(F.col("id").alias("id_"), F.col("text_hash").alias("hash_")).agg(
         F.collect_set("nth").alias("places_")

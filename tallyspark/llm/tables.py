@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,24 @@ def small_side(written_rows: DataFrame, most: int = 100_000) -> Callable[[DataFr
     A larger one is left to Spark, which shuffles both sides.
     """
     return F.broadcast if written_rows.count() <= most else lambda df: df
+
+
+def hash_filter(hashes: DataFrame, column: str, bits: int = 27) -> Callable[[str], Column]:
+    """A test for a column of hashes that lets through all of `hashes` and few others.
+
+    It has one bit for each of 2 ** `bits` remainders (16 MB), however many hashes there are, so it only
+    spares a join most of its rows; it cannot replace the join.
+    """
+    bit = F.pmod(F.col(column), F.lit(2**bits)) + 1  # Spark counts the bits of a bitmap from 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("held"))
+    held = np.zeros((2**bits // 32768, 4096), np.uint8)
+    for row in parts.collect():
+        held[row["part"] - 1] = np.frombuffer(row["held"], np.uint8)
+    shared = hashes.sparkSession.sparkContext.broadcast(held.ravel())
+
+    @F.pandas_udf("boolean")
+    def possible(found: pd.Series) -> pd.Series:
+        at = found.to_numpy(np.int64) % 2**bits
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return possible

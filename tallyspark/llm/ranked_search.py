@@ -37,7 +37,7 @@ from tallyspark.llm.benchmark_overlap import words_of
 from tallyspark.llm.tables import free_name, written
 
 # Terms ascending; `df` documents each; their occurrences and places in `ids`, by falling occurrences.
-INDEX = "m long, ids array<long>, terms array<string>, df array<long>, tf array<long>, place array<long>"
+INDEX = "m long, ids array<long>, terms array<string>, df array<int>, tf array<int>, place array<int>"
 LENGTH_SHARE = 50  # of 100: how much the length of a document counts
 SATURATION = 20  # occurrences count half at 2 for a document of mean length
 BLOCK = 256  # queries answered together
@@ -58,6 +58,7 @@ def normaliser(n: int, size: Size) -> int:
 
 def impact(tf: np.ndarray, m: np.ndarray) -> np.ndarray:
     """What `tf` occurrences give in a document of normaliser `m`, below one million."""
+    tf = tf.astype(np.int64)
     return 1_000_000_000 * tf // (1000 * tf + SATURATION * m)
 
 
@@ -73,18 +74,18 @@ def strata(ids: np.ndarray, texts: pd.Series, size: Size) -> Iterator[tuple]:
     terms, tfs, norms = [], [], []
     for text in texts:
         counts = Counter(words_of(text))
-        terms.append(np.fromiter(map(number.__getitem__, counts), np.int64, len(counts)))
-        tfs.append(np.fromiter(counts.values(), np.int64, len(counts)))
+        terms.append(np.fromiter(map(number.__getitem__, counts), np.int32, len(counts)))
+        tfs.append(np.fromiter(counts.values(), np.int32, len(counts)))
         norms.append(normaliser(int(tfs[-1].sum()), size))
     names = np.array([name.decode("utf-8", "replace") for name in number] + [""], object)
     norms = np.array(norms)
     by_norm = np.argsort(norms, kind="stable")
     for docs in np.split(by_norm, np.flatnonzero(np.diff(norms[by_norm])) + 1):
         term, tf = np.concatenate([terms[k] for k in docs]), np.concatenate([tfs[k] for k in docs])
-        place = np.repeat(np.arange(len(docs)), [len(terms[k]) for k in docs])
+        place = np.repeat(np.arange(len(docs), dtype=np.int32), [len(terms[k]) for k in docs])
         order = np.lexsort((-tf, term))
         held, df = np.unique(term, return_counts=True)
-        yield int(norms[docs[0]]), ids[docs], names[held], df, tf[order], place[order]
+        yield int(norms[docs[0]]), ids[docs], names[held], df.astype(np.int32), tf[order], place[order]
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, Size]:
@@ -149,7 +150,7 @@ def visit(batch: pa.RecordBatch, terms: pa.Array, weights: np.ndarray, best: Bes
     first_id = np.concatenate(([0], np.cumsum(batch["ids"].value_lengths().to_numpy())))
     df, tf, place = (batch[name].flatten().to_numpy() for name in ("df", "tf", "place"))
     stratum = np.repeat(np.arange(len(m)), batch["terms"].value_lengths().to_numpy())
-    start = np.cumsum(df) - df
+    start = np.cumsum(df, dtype=np.int64) - df
     term = pc.fill_null(pc.index_in(batch["terms"].flatten(), terms), -1).to_numpy()
     df, start, stratum, term = (array[term >= 0] for array in (df, start, stratum, term))
     # The first posting of a term has its most occurrences.

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -42,6 +42,7 @@ LENGTH_SHARE = 50  # of 100: how much the length of a document counts
 SATURATION = 20  # occurrences count half at 2 for a document of mean length
 BLOCK = 256  # queries answered together
 AT_ONCE = 1024  # documents scored together
+PART = 200_000  # postings sent on together
 NO_ID = 2**63 - 1
 
 
@@ -67,7 +68,7 @@ def weight(df: int, size: Size) -> int:
     return math.floor(1000 * math.log((2 * size.documents + 2) / (2 * df + 1)))
 
 
-def strata(ids: np.ndarray, texts: pd.Series, size: Size) -> Iterator[tuple]:
+def strata(ids: np.ndarray, texts: Iterable[str | None], size: Size) -> Iterator[tuple]:
     """The documents grouped by normaliser, one index row each."""
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
@@ -98,14 +99,28 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     counts = docs.select(n_terms(text_column).alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
     size = Size(counts[0], counts[1] or 0)
 
-    def indexed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            if len(part):
-                rows = strata(part["id"].to_numpy(np.int64), part["text"], size)
-                yield pd.DataFrame(rows, columns=["m", "ids", "terms", "df", "tf", "place"])
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = pa.list_(pa.int32())
+        types = {"m": pa.int64(), "ids": pa.list_(pa.int64()), "terms": pa.list_(pa.string()), "df": whole, "tf": whole, "place": whole}
+
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(zip(*rows, strict=True), types.values(), strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], list(types))
+
+        for batch in batches:
+            rows, postings = [], 0
+            # One text at a time is turned into words, and strata leave in small parts, to spare memory.
+            for row in strata(batch["id"].to_numpy(), (text.as_py() for text in batch["text"]), size) if len(batch) else ():
+                rows.append(row)
+                postings += len(row[-1])
+                if postings > PART:
+                    yield packed(rows)
+                    rows, postings = [], 0
+            if rows:
+                yield packed(rows)
 
     id_ = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id")
-    return written(docs.select(id_, F.col(text_column).alias("text")).mapInPandas(indexed, INDEX), "search-index"), size
+    return written(docs.select(id_, F.col(text_column).alias("text")).mapInArrow(indexed, INDEX), "search-index"), size
 
 
 def document_counts(index: DataFrame, terms: list[str]) -> dict[str, int]:

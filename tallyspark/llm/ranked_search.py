@@ -41,7 +41,7 @@ INDEX = "m long, ids array<long>, terms array<string>, df array<int>, tf array<i
 LENGTH_SHARE = 50  # of 100: how much the length of a document counts
 SATURATION = 20  # occurrences count half at 2 for a document of mean length
 BLOCK = 256  # queries answered together
-AT_ONCE = 1024  # documents scored together
+AT_ONCE = 512  # documents scored together
 PART = 200_000  # postings sent on together
 NO_ID = 2**63 - 1
 
@@ -120,7 +120,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 yield packed(rows)
 
     id_ = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id")
-    return written(docs.select(id_, F.col(text_column).alias("text")).mapInArrow(indexed, INDEX), "search-index"), size
+    return written(docs.select(id_, F.col(text_column).alias("text")).mapInArrow(indexed, INDEX), "search-index", group_mb=4), size
 
 
 def document_counts(index: DataFrame, terms: list[str]) -> dict[str, int]:

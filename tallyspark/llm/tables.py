@@ -30,10 +30,13 @@ def free_name(taken: list[str], wanted: str) -> str:
     return wanted
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a large intermediate table to the shared folder and read it back."""
+def written(df: DataFrame, name: str, group_mb: int = 128) -> DataFrame:
+    """Write a large intermediate table to the shared folder and read it back.
+
+    Tasks hold one row group of `group_mb` MB at a time; rows with long arrays need small ones.
+    """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", group_mb << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

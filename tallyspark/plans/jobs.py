@@ -9,6 +9,8 @@ folder and return the written rows read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def clean_responses(spark: SparkSession, folder: str, spec: Questionnaire = DEFA
     return spark.read.parquet(path)
 
 
+def responses_from_text(spark: SparkSession, folders: Mapping[str, str], spec: Questionnaire = DEFAULT) -> DataFrame:
+    """Write the typed responses table of exports delivered as text, a folder for each encoding."""
+    typed = exports.clean_responses(exports.read_text_exports(spark, folders), spec)
+    return spark.read.parquet(files.write_parquet(typed, new_output_dir(spark, "responses")))
+
+
 def long_answers(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT) -> DataFrame:
     """Every numeric answer cell as one row, missing cells included."""
     s = Survey(spark, folder, spec)

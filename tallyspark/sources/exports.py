@@ -8,10 +8,14 @@ that into one typed row per respondent row; every analysis starts from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.cells import count_rejected, is_bad_cell, parse_cell, parse_columns
+from tallyspark.sources.delimited import read_delimited
 from tallyspark.spec import DEFAULT, NO_COHORT, NON_USER, USER, Questionnaire
 
 KEY = ["export_file", "row_no"]
@@ -155,3 +159,17 @@ def export_quality(
         F.coalesce("bad_cells", zero).alias("bad_cells"),
         F.coalesce("listed", F.lit(False)).alias("listed"),
     )
+
+
+def read_text_exports(spark: SparkSession, folders: Mapping[str, str], sep: str = "\t") -> DataFrame:
+    """Export rows delivered as delimited text, one folder for each stated encoding.
+
+    The first line of a file names its columns, in any order.  The result has the columns of
+    the landed Parquet table: answers as text, and row number and time typed.
+    """
+    parts = [read_delimited(spark, path, sep, encoding) for encoding, path in folders.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    typed = {"row_no": "int", "submitted_at": "timestamp"}
+    meta = ["export_file", "row_no", "survey_code", "respondent_ref", "submitted_at"]
+    answers = sorted(set(rows.columns) - {*meta, "source_file", "source_encoding"})
+    return rows.select(*(F.col(c).cast(typed.get(c, "string")).alias(c) for c in [*meta, *answers]))

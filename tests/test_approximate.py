@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from compare import SQL_DIR, duckdb_result
+from compare import duckdb_result
 from tallyspark.plans import jobs
+from tallyspark.plans.sql import statements
 
-PREFIX = (SQL_DIR / "cohort_sizes.sql").read_text().split("\n, cz AS")[0]
+PREFIX = statements()["cohort_sizes"].split("\n, cz AS")[0]
 EXACT_RESPONDENTS = PREFIX + """
 SELECT survey_code, cohort, count(DISTINCT lower(trim(respondent_ref, ' ' || chr(9) || chr(10) || chr(13)))) AS exact
 FROM coh WHERE respondent_ref IS NOT NULL GROUP BY ALL

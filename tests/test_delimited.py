@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from tallyspark.sources.codebooks import read_variable_codebook, variable_catalogue
-from tallyspark.sources.delimited import LATIN1, UTF8, UTF16, file_encodings, read_delimited
+from tallyspark.sources.delimited import LATIN1, UTF8, UTF16_LE, file_encodings, read_delimited
 
 # Made-up codebook lines for the test, with umlauts so a wrong charset shows.
 HEADER = "line_no\tvar_name\tlabel\tvar_type\n"
@@ -37,7 +40,7 @@ def _files(tmp_path):
 def test_files_are_classified_by_their_bytes(spark, tmp_path):
     folder = _files(tmp_path)
     got = {r["path"].rsplit("/", 1)[1]: r["encoding"] for r in file_encodings(spark, str(folder)).collect()}
-    assert got == {"plain.tsv": UTF8, "bom.tsv": UTF8, "wide.tsv": UTF16, "legacy.tsv": LATIN1}
+    assert got == {"plain.tsv": UTF8, "bom.tsv": UTF8, "wide.tsv": UTF16_LE, "legacy.tsv": LATIN1}
 
 
 def test_every_file_decodes_to_the_same_text(spark, tmp_path):
@@ -111,3 +114,33 @@ def test_a_stated_encoding_is_used(spark, tmp_path):
     _write(tmp_path, "a.tsv", HEADER + LINES[2], "utf-16-le")
     row = read_delimited(spark, str(tmp_path), encoding="UTF-16LE").first()
     assert (row["line_no"], row["label"]) == ("3", "Geschlecht (männlich/weiblich/divers)")
+
+
+def test_files_read_in_many_splits(spark, tmp_path):
+    """Every record is found, wherever a split begins: in quotes, in a character, at a line break."""
+    draw = random.Random(11)
+    # Made-up answers for the test.  The last two hold the bytes of a line break between characters.
+    texts = [None, "", " ", "\t", '"', 'say "no"\n', "a\nb\r\nc", "\\", "Größe 5", "plain", "\n\n\n", "x" * 700, "\u0a05\u4e00", "\u4e00\u0a05"]
+    header = ["no", "one", "other"]
+    for encoding in ("utf-8", "utf-16-le", "utf-16-be", "latin-1"):
+        usable = [t for t in texts if t is None or t == t.encode(encoding, "ignore").decode(encoding)]
+        rows = [(str(k), draw.choice(usable), draw.choice(usable)) for k in range(300)]
+        folder = tmp_path / encoding
+        folder.mkdir()
+        for name, part, order in (("a b ü.tsv", rows[:200], (0, 1, 2)), ("c%20.tsv", rows[200:], (2, 0, 1))):
+            lines = [[header[k] for k in order], *([row[k] for k in order] for row in part)]
+            fields = [["" if v is None else f'"{v.replace(chr(34), chr(34) * 2)}"' if draw.random() < 0.5 or re.search(r'["\s]|^$', v) else v for v in line] for line in lines[1:]]
+            text = "".join("\t".join(line) + draw.choice(["\n", "\r\n"]) for line in [lines[0], *fields])
+            (folder / name).write_bytes(text.encode(encoding))
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "301b")
+        try:
+            got = [(r["no"], r["one"], r["other"]) for r in read_delimited(spark, str(folder), encoding=encoding.upper()).collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(got, key=lambda r: int(r[0])) == rows
+
+
+def test_a_quote_within_a_field_is_text(spark, tmp_path):
+    _write(tmp_path, "a.tsv", 'no\tsize\n1\t5" wide\n2\t6\n', "utf-8")
+    assert sorted(tuple(r)[:2] for r in read_delimited(spark, str(tmp_path)).collect()) == [("1", '5" wide'), ("2", "6")]

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import materialize
+
 
 def midranks(counts: DataFrame, keys: Sequence[str], value: str, n: str = "n") -> DataFrame:
     """Add t, below, midrank and tie_term to a table of value counts.
@@ -36,34 +38,15 @@ def midranks(counts: DataFrame, keys: Sequence[str], value: str, n: str = "n") -
     )
 
 
-def pair_counts(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
-) -> DataFrame:
+def pair_counts(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """Counts per (by..., var_x, var_y, x, y) over rows where both are present.
 
-    Each row is fanned out once per pair inside the scan stage, straight into
-    a partial aggregate, so only the small count table is shuffled.
+    Other rows are one pair of nulls with a count of 0, so that groups without pairs stay.
     """
-    stacked = df.select(
-        *by,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(x).alias("var_x"),
-                        F.lit(y).alias("var_y"),
-                        F.col(x).cast("double").alias("x"),
-                        F.col(y).cast("double").alias("y"),
-                    )
-                    for x, y in pairs
-                ]
-            )
-        ).alias("p"),
-    )
-    present = stacked.where(F.col("p.x").isNotNull() & F.col("p.y").isNotNull())
-    return present.groupBy(*by, "p.var_x", "p.var_y", "p.x", "p.y").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    values = [F.when(both, F.col(c).cast("double")).alias(name) for name, c in (("x", x), ("y", y))]
+    names = F.lit(x).alias("var_x"), F.lit(y).alias("var_y")
+    return df.select(*by, *names, *values).groupBy(*by, "var_x", "var_y", "x", "y").agg(F.count("x").alias("n"))
 
 
 def with_midranks(counts: DataFrame, keys: Sequence[str], value: str, n: str = "n", prefix: str = ""):
@@ -124,24 +107,40 @@ def spearman_from_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def spearman_pair(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Spearman's rho of two columns over the rows where both are present."""
-    return spearman_from_counts(pair_counts(df, [(x, y)], by), by)
+    """Spearman's rho of two columns over the rows where both are present; a group without any has n = 0."""
+    return spearman_from_counts(pair_counts(df, x, y, by), by)
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Full ordered-pair matrix after listwise deletion of incomplete rows.
 
-    Only the upper triangle (with the diagonal) is counted; each of its rows
-    is emitted in both orientations, so the plan has a single branch.
+    Rows are reduced to counts of distinct answer patterns.  The margins of these counts give
+    the midrank of every value, and one aggregate over the patterns sums the products of all
+    pairs of centred midranks, so no row is repeated for each pair.
     """
-    complete = df
-    for c in columns:
-        complete = complete.where(F.col(c).isNotNull())
-    upper = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i, len(columns))]
-    half = spearman_from_counts(pair_counts(complete, upper, by), by)
-    same = F.struct(F.col("var_x").alias("a"), F.col("var_y").alias("b"))
-    swapped = F.struct(F.col("var_y").alias("a"), F.col("var_x").alias("b"))
-    both = F.when(F.col("var_x") == F.col("var_y"), F.array(same)).otherwise(F.array(same, swapped))
-    return half.select(*by, F.explode(both).alias("o"), "n", "rho").select(
-        *by, F.col("o.a").alias("var_x"), F.col("o.b").alias("var_y"), "n", "rho"
+    complete = df.dropna(subset=list(columns))
+    patterns = materialize(complete.groupBy(*by, *columns).agg(F.count("*").alias("n_")))
+    margins = patterns.unpivot([*by, "n_"], list(columns), "var_", "value_")
+    values = midranks(margins, [*by, "var_"], "value_", "n_")
+    # One row for each group: for every column, a map from value to midrank.
+    entry = F.struct("value_", "midrank")
+    maps = values.groupBy(*by).agg(
+        *(F.map_from_entries(F.collect_list(F.when(F.col("var_") == c, entry))).alias(f"ranks_{c}") for c in columns),
+        F.sum(F.when(F.col("var_") == columns[0], F.col("t"))).alias("total_"),
     )
+    joined = patterns.join(maps, list(by)) if by else patterns.join(maps, F.lit(True))
+    centre = (F.col("total_") + 1.0) / 2.0
+    centred = joined.select(*by, "n_", *((F.element_at(f"ranks_{c}", F.col(c)) - centre).alias(c) for c in columns))
+    upper = [(x, y) for i, x in enumerate(columns) for y in columns[i:]]
+    sums = centred.groupBy(*by).agg(
+        F.sum("n_").alias("n"), *(F.sum(F.col("n_") * F.col(x) * F.col(y)).alias(f"{x} {y}") for x, y in upper)
+    )
+
+    def rho(x: str, y: str) -> Column:
+        spread = F.col(f"{x} {x}"), F.col(f"{y} {y}")
+        known = (F.col("n") >= 2) & (spread[0] > 0) & (spread[1] > 0)
+        cross = F.col(f"{x} {y}" if (x, y) in upper else f"{y} {x}")
+        return F.when(known, F.lit(1.0) if x == y else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cross / F.sqrt(spread[0] * spread[1]))))
+
+    cells = [F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), "n", rho(x, y).alias("rho")) for x in columns for y in columns]
+    return sums.select(*by, F.inline(F.array(*cells)))

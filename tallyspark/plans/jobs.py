@@ -10,6 +10,7 @@ folder and return the written rows read back, which also cuts the lineage.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def clean_responses(spark: SparkSession, folder: str, spec: Questionnaire = DEFA
     return spark.read.parquet(path)
 
 
+def typed_once(s: Survey) -> Survey:
+    """The same survey, its typed answers written once for several analyses."""
+    if s.spec.responses_path:
+        return s
+    answers = s.clean.drop(*s.spec.text_columns)
+    path = files.write_parquet(answers, new_output_dir(s.spark, "typed"))
+    return Survey(s.spark, s.folder, replace(s.spec, responses_path=path))
+
+
 def responses_from_text(spark: SparkSession, folders: Mapping[str, str], spec: Questionnaire = DEFAULT) -> DataFrame:
     """Write the typed responses table of exports delivered as text, a folder for each encoding."""
     typed = exports.clean_responses(exports.read_text_exports(spark, folders), spec)
@@ -123,7 +133,11 @@ def approx_respondent_counts(spark: SparkSession, folder: str, spec: Questionnai
 def late_submissions(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """Answers submitted outside their wave's field period."""
     s = Survey(spark, folder, spec)
-    return respondents.late_submissions(s.clean, s.survey_waves)
+    if spec.responses_path:
+        return respondents.late_submissions(s.clean, s.survey_waves)
+    # Copies of a row are equal, so the few late ones are found before copies are dropped.
+    rows = s.export_rows.where(F.col("row_no") > 1)
+    return respondents.late_submissions(rows, s.survey_waves).dropDuplicates(exports.KEY)
 
 
 def late_share_by_wave(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
@@ -249,7 +263,7 @@ def merged_multi_response(spark: SparkSession, folder: str, spec: Questionnaire
 
 def describe_survey(spark: SparkSession, folder: str, spec: Questionnaire = DEFAULT):
     """The full descriptive report, written as one CSV per wave and variable."""
-    s = Survey(spark, folder, spec)
+    s = typed_once(Survey(spark, folder, spec))
     singles = _frequencies(s, s.clean, WAVE)
     multi = materialize(_multi(s, [*spec.report_batteries, *spec.merged_batteries], WAVE))
     report = reports.describe_survey(
@@ -416,10 +430,11 @@ def labelled_correlations(spark: SparkSession, folder: str, spec: Questionnaire
     labelled = reports.labelled_correlations(_matrix(s), s.display)
     path = files.write_parquet(labelled, new_output_dir(spark, "labelled_correlations"))
     back = spark.read.parquet(path)
-    names = [r["display"] for r in s.display.where(F.col("var_name").isin(_rank_columns(s))).orderBy("column_no").collect()]
-    files.write_matrix(
-        back, new_output_dir(spark, "correlation_matrix"), "name_x", "name_y", "rho", names, WAVE
-    )
+    columns = _rank_columns(s)
+    names = reports.distinct_names({r["var_name"]: r["display"] for r in s.display.where(F.col("var_name").isin(columns)).collect()})
+    wide = files.to_matrix(back, "var_x", "var_y", "rho", columns, WAVE).replace(names, subset="var_x")
+    header = [*WAVE, "name_x", *(names[c] for c in columns)]
+    files.write_csv(wide.toDF(*header), new_output_dir(spark, "correlation_matrix"), WAVE)
     return back
 
 
@@ -453,11 +468,11 @@ class SegmentTests:
         self.by = by
         rating = spec.items(s.columns, spec.rating_battery)
         ticks = spec.items(s.columns, spec.fulfilment_battery)
-        counts = materialize(significance.answer_counts(s.clean, [*rating, *ticks], by, spec))
+        counts = materialize(significance.answer_counts(s.clean, rating, ticks, by, spec))
         sizes = significance.level_sizes(counts, rating[0], by)
         self.stats = significance.level_stats(sizes, by)
-        self.counts = significance.rank_counts(counts, rating)
-        self.ticks = significance.tick_counts(counts, ticks, by, spec)
+        self.counts = significance.rank_counts(counts, by)
+        self.ticks = significance.tick_counts(counts, by)
 
     def mann_whitney(self) -> DataFrame:
         return significance.mann_whitney(self.counts, self.stats, self.by)

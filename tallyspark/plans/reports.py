@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -126,6 +127,12 @@ def labelled_correlations(matrix: DataFrame, display: DataFrame) -> DataFrame:
     )
 
 
+def distinct_names(display: dict[str, str]) -> dict[str, str]:
+    """Display names that can head the columns of a file: equal ones also name their variable."""
+    often = Counter(name.lower() for name in display.values())
+    return {var: name if often[name.lower()] == 1 else f"{name} ({var})" for var, name in display.items()}
+
+
 def spearman_summary(pair: DataFrame, x: str, y: str) -> DataFrame:
     """Add the one-line text summary of a Spearman pair."""
     text = F.coalesce(fixed_decimals("rho", 3), F.lit("nan"))

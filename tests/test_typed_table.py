@@ -31,11 +31,11 @@ def test_missing_codes_and_users_without_a_segment_value_are_left_out(spark):
     rows = [(1.0, 1.0, 1.0, 1.0, -9.0), (1.0, 2.0, 1.0, 7.0, 2.0), (1.0, None, 2.0, 1.0, 7.0), (2.0, 1.0, 1.0, 1.0, 3.0)]
     typed = spark.createDataFrame(rows, "A101 double, A601 double, A602 double, A202 double, A301_01 double")
     spec = replace(DEFAULT, missing_codes=(-9.0, 7.0), drop_missing_level=True)
-    counts = significance.answer_counts(valid_answers(typed, spec), ["A301_01"], [], spec)
+    counts = significance.answer_counts(valid_answers(typed, spec), ["A301_01"], [], [], spec)
     found = {(r["segment"], r["level"], r["value"]): r["n"] for r in counts.collect()}
     assert found == {
         ("A601", 1.0, None): 1, ("A601", 2.0, 2.0): 1, ("A602", 1.0, None): 1, ("A602", 1.0, 2.0): 1,
         ("A602", 2.0, None): 1, ("A202", 1.0, None): 2,
     }
-    kept = significance.answer_counts(valid_answers(typed), ["A301_01"], [])
+    kept = significance.answer_counts(valid_answers(typed), ["A301_01"], [], [])
     assert kept.where("value = -9").count() == 3 and kept.where("level IS NULL").count() == 1

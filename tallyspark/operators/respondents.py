@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.cells import percent, respondent_key, round_half_even
-from tallyspark.sources.exports import cohort_of
+from tallyspark.session import materialize
+from tallyspark.sources.exports import cohort_of, users
 from tallyspark.spec import DEFAULT, NO_COHORT, NON_USER, USER, Questionnaire
 
 COHORTS = (USER, NON_USER, NO_COHORT)
@@ -243,3 +244,60 @@ def wave_summary(
         F.coalesce("respondents", zero).alias("respondents"),
         F.coalesce("late", zero).alias("late"),
     )
+
+
+def _utc_day(time: str) -> F.Column:
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
+def fieldwork_progress(answers: DataFrame, survey_waves: DataFrame) -> DataFrame:
+    """People reached per wave and day of its field period, new and in all.
+
+    A person counts on the day of their first submission.  Copies of a row change nothing, so
+    ``answers`` may hold them.
+    """
+    timed = keyed_answers(answers).where(F.col("submitted_at").isNotNull() & F.col("respondent_key").isNotNull())
+    people = timed.groupBy("survey_code", "respondent_key").agg(F.min("submitted_at").alias("first"))
+    days = people.groupBy("survey_code", _utc_day("first").alias("day")).agg(F.count("*").alias("new_people"))
+    period = F.posexplode(F.sequence(_utc_day("field_start"), _utc_day("field_end"))).alias("nth", "day")
+    asked = survey_waves.where("field_start <= field_end").select("survey_code", period)
+    # Days outside of the field period stay until the running total is made.
+    every = asked.join(days, ["survey_code", "day"], "full").withColumn("new_people", F.coalesce("new_people", F.lit(0)))
+    so_far = F.sum("new_people").over(Window.partitionBy("survey_code").orderBy("day"))
+    listed = every.withColumn("people", so_far).where("nth IS NOT NULL")
+    return listed.select("survey_code", "day", (F.col("nth") + 1).cast("int").alias("day_no"), "new_people", "people")
+
+
+def mean_change(clean: DataFrame, survey_waves: DataFrame, item: str, traits: Sequence[str], spec: Questionnaire = DEFAULT) -> DataFrame:
+    """Change of users' mean answer from wave to wave, split into changed opinions and changed people.
+
+    Groups share their ``traits``; a group that only one of the two waves has keeps its mean.
+    """
+    known = users(clean, spec).where(F.col(item).between(1, 5)).join(survey_waves.select("survey_code", "field_start"), "survey_code")
+    groups = [F.when(F.col(c).between(1, 5), F.col(c)).alias(c) for c in traits]
+    counts = known.groupBy("survey_code", "field_start", *groups).agg(F.count("*").alias("n"), F.sum(item).alias("total"))
+    counts = materialize(counts.withColumn("wave", F.dense_rank().over(Window.orderBy("field_start", "survey_code"))))
+    waves = counts.groupBy("wave", "survey_code").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
+    shares = counts.join(waves.select("wave", F.col("n").alias("all_n")), "wave").select(
+        "wave", *traits, (F.col("n") / F.col("all_n")).alias("s"), (F.col("total") / F.col("n")).alias("m")
+    )
+    # Each group counts for its own wave and as the earlier side of the next.
+    side = F.explode(F.array(F.struct("wave", F.lit(2).alias("at")), F.struct((F.col("wave") + 1).alias("wave"), F.lit(1).alias("at"))))
+    sides = shares.select(side.alias("side"), *traits, "s", "m").select("side.*", *traits, "s", "m")
+
+    def of(name: str, at: int) -> F.Column:
+        return F.max(F.when(F.col("at") == at, F.col(name)))
+
+    both = sides.groupBy("wave", *traits).agg(
+        F.coalesce(of("s", 1), F.lit(0.0)).alias("s1"), F.coalesce(of("s", 2), F.lit(0.0)).alias("s2"),
+        F.coalesce(of("m", 1), of("m", 2)).alias("m1"), F.coalesce(of("m", 2), of("m", 1)).alias("m2"),
+    )
+    effects = both.groupBy("wave").agg(
+        F.sum((F.col("s2") - F.col("s1")) * (F.col("m1") + F.col("m2")) / 2).alias("mix_effect"),
+        F.sum((F.col("m2") - F.col("m1")) * (F.col("s1") + F.col("s2")) / 2).alias("opinion_effect"),
+    )
+    before = waves.select((F.col("wave") + 1).alias("wave"), F.col("survey_code").alias("previous_code"), F.col("mean").alias("previous_mean"))
+    change = (F.col("mean") - F.col("previous_mean")).alias("change")
+    return waves.join(before, "wave").join(effects, "wave").select(
+        "survey_code", "previous_code", "n", "mean", "previous_mean", change, "mix_effect", "opinion_effect"
+    )

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import models, open_answers, respondents, significance, weighting
+from tallyspark.operators import groups, imputation, models, open_answers, release, respondents, significance, weighting
 from tallyspark.plans import jobs
 from tallyspark.session import materialize, new_output_dir
 from tallyspark.sources import exports, files
@@ -126,3 +126,44 @@ def complete_survey_analysis(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def fieldwork_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """People that each wave has reached, day by day of its field period."""
+    s = Survey(spark, folder)
+    return respondents.fieldwork_progress(s.export_rows.where("row_no > 1"), s.survey_waves)
+
+
+def satisfaction_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether satisfaction moved because opinions changed or because other people took part."""
+    s = Survey(spark, folder)
+    return respondents.mean_change(s.clean, s.survey_waves, DEFAULT.satisfaction_var, MIX)
+
+
+def anonymised_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the year's answers for publication: one per person and wave, none alone by age and gender."""
+    s = Survey(spark, folder)
+    numeric = DEFAULT.numeric_columns(s.columns)
+    latest = respondents.latest_submission(s.clean.drop(*DEFAULT.text_columns)).select("survey_code", *numeric)
+    latest = spark.read.parquet(files.write_parquet(latest, new_output_dir(spark, "latest")))
+    path = files.write_parquet(release.released(latest, MIX), new_output_dir(spark, "release"))
+    return release.checked(spark.read.parquet(path), MIX)
+
+
+def dissatisfied_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The user groups that most clearly are dissatisfied more often than everybody else."""
+    s = Survey(spark, folder)
+    traits = {c: range(1, 6) for c in DEFAULT.segments} | {c: [int(DEFAULT.tick_code)] for c in DEFAULT.items(s.columns, "A203")}
+    return groups.standout_groups(s.clean, DEFAULT.satisfaction_var, traits)
+
+
+def feature_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """For every number of features, the set that covers a top priority of the most users."""
+    s = Survey(spark, folder)
+    return groups.feature_reach(s.clean, DEFAULT.items(s.columns, DEFAULT.priority_battery), s.display)
+
+
+def filled_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance ratings of all users who gave one, gaps filled with expected values."""
+    s = Survey(spark, folder)
+    return imputation.filled_ratings(s.clean, DEFAULT.items(s.columns, DEFAULT.rating_battery))

@@ -12,8 +12,10 @@ copy of it, or else the nearest after it, and shared lines go.  Two things bound
   like, by tag or class) go everywhere, shared or not.  Wrappers that hold an article stay,
   whatever their class.
 
-Only pages of one partition are compared.  Null counts as an empty page; pages without a
-host are compared with none.
+The pages of a large host are dealt into groups of some thousands by a hash of their URL, and
+pages are compared within their group, so results do not depend on how Spark deals out the rows.
+Null counts as an empty page; pages without a host are compared with none.  Equal rows have
+equal texts.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, or a tag with its attributes; either may be cut off at the end of the page.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
+#: A comment, or a tag with its attributes; either may be cut off at the end of the page.  Only
+#: right after an equals sign does a quote begin a value, which may hold a `>`.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg"}
@@ -46,6 +49,9 @@ ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s=/"']++)\s*+=\s*+(?:"([^"]*+)"|'([^
 ENDS_P = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
 
 
+GROUP = 5000  # pages of a host that are compared with each other
+
+
 class Line(NamedTuple):
     text: str
     in_article: bool
@@ -187,7 +193,7 @@ def main_text(page: list[Line], other: list[Line] | None) -> str:
 
 
 def texts(pages: Iterable[tuple]) -> Iterator[tuple]:
-    """(id, url, text) of sorted pages, given as (id, url, host, lines)."""
+    """(id, url, text) of sorted pages, given as (id, url, site, lines); pages of one site are compared."""
     before, other, waiting = (None, None, None, []), None, []
     for page in pages:
         if not page[3]:
@@ -218,13 +224,17 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         F.col(id_column).alias("id"), url.alias("url"), F.col(html_column).alias("html"),
         F.lower(F.regexp_extract(url, address, 1)).alias("host"), F.regexp_extract(url, address, 2).alias("path"),
     )
-    near = rows.repartitionByRange("host", "path", "url", "id").sortWithinPartitions("host", "path", "url", "id")
+    large = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups")).where("groups > 1")
+    dealt = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("url", "id"), F.coalesce("groups", F.lit(1))))
+    site = F.when(F.col("host") != "", F.concat_ws(" ", "host", "part"))
+    near = dealt.withColumn("site", site).repartition("host", "part")
+    near = near.sortWithinPartitions("site", "part", "path", "url", "id", F.xxhash64("html"))
 
     def extracted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parsed = ((row.id, row.url, row.host, lines(row.html)) for frame in frames for row in frame.itertuples(index=False))
+        parsed = ((row.id, row.url, row.site, lines(row.html)) for frame in frames for row in frame.itertuples(index=False))
         found = texts(parsed)
         while out := list(islice(found, 1000)):
             yield pd.DataFrame(out, columns=["id", "url", "text"])
 
     kind = dict(rows.dtypes)["id"]
-    return near.select("id", "url", "host", "html").mapInPandas(extracted, f"id {kind}, url string, text string")
+    return near.select("id", "url", "site", "html").mapInPandas(extracted, f"id {kind}, url string, text string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tallyspark.llm import main_text
 from tallyspark.llm.main_text import extract, lines, shared, texts
 
 SCHEMA = "page_id long, url string, html string, host string"
@@ -22,13 +23,23 @@ def test_shared_lines_and_markup_go(spark):
         (7, "https://c.example/", None, "x"),
         (8, "https://c.example/", "", "x"),
     ]
-    pages = spark.createDataFrame(rows, SCHEMA).coalesce(1)
-    got = {r["id"]: r["text"] for r in extract(pages).collect()}
-    assert {k: got[k] for k in (4, 5, 6, 7, 8)} == {4: "Head\nBody", 5: "No address", 6: "No address", 7: "", 8: ""}
-    # Neighbours in one partition lose what they share; the story itself always stays.
-    stories = {1: "First & best story", 2: "Second story\nends é", 3: "Third story"}
-    for page, story in stories.items():
-        assert got[page].replace("Site name\n", "").replace("\nAll rights reserved", "") == story
+    pages = spark.createDataFrame(rows, SCHEMA)
+    want = {
+        1: "First & best story", 2: "Second story\nends é", 3: "Third story", 4: "Head\nBody",
+        5: "No address", 6: "No address", 7: "", 8: "",
+    }
+    for parts in (1, 8):  # however the rows are dealt out
+        assert {r["id"]: r["text"] for r in extract(pages.repartition(parts)).collect()} == want
+
+
+def test_large_hosts_are_compared_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "GROUP", 20)
+    rows = [(k, f"https://a.example/p/{k}", _page(f"<p>Story {k} of {k * 7919 % 1009} towns</p>"), "x") for k in range(200)]
+    rows += [(1000 + k, None, "<p>No address</p>", "x") for k in range(50)] + rows[:1]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    got = [sorted(tuple(r) for r in extract(pages.repartition(parts)).select("id", "text").collect()) for parts in (1, 8)]
+    assert got[0] == got[1] and len(got[0]) == 251
+    assert all(text == (f"Story {k} of {k * 7919 % 1009} towns" if k < 1000 else "No address") for k, text in got[0])
 
 
 def test_alignment_decides_outside_of_the_article():
@@ -55,6 +66,8 @@ def test_longest_common_subsequence():
 
 
 def test_broken_markup_ends():
+    assert [x.text for x in lines("<p class=it's>Hello world</p><p>We don't know</p>")] == ["Hello world", "We don't know"]
+    assert [x.text for x in lines("<p title = 'a > b' \">One</p><p title=\"never closed>Two</p>")] == ["One", "Two"]
     assert [x.text for x in lines("<p>a<p>b<!-- never closed <p>c")] == ["a", "b"]
     assert [x.text for x in lines("1 < 2 and <b>3 > 2</b>")] == ["1 < 2 and 3 > 2"]
     assert len(lines("<div>" * 20_000 + "deep")) == 1

@@ -32,6 +32,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.tables import small_side
+from tallyspark.session import materialize
+
 #: A comment, or a tag with its attributes; either may be cut off at the end of the page.  Only
 #: right after an equals sign does a quote begin a value, which may hold a `>`.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
@@ -49,7 +52,7 @@ ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s=/"']++)\s*+=\s*+(?:"([^"]*+)"|'([^
 ENDS_P = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
 
 
-GROUP = 5000  # pages of a host that are compared with each other
+GROUP = 2000  # pages of a host that are compared with each other
 
 
 class Line(NamedTuple):
@@ -224,8 +227,9 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         F.col(id_column).alias("id"), url.alias("url"), F.col(html_column).alias("html"),
         F.lower(F.regexp_extract(url, address, 1)).alias("host"), F.regexp_extract(url, address, 2).alias("path"),
     )
-    large = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups")).where("groups > 1")
-    dealt = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("url", "id"), F.coalesce("groups", F.lit(1))))
+    # At most one host for every `GROUP` pages, so pages need not be shuffled to meet them.
+    large = materialize(rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups")).where("groups > 1"))
+    dealt = rows.join(small_side(large)(large), "host", "left").withColumn("part", F.pmod(F.xxhash64("url", "id"), F.coalesce("groups", F.lit(1))))
     site = F.when(F.col("host") != "", F.concat_ws(" ", "host", "part"))
     near = dealt.withColumn("site", site).repartition("host", "part")
     near = near.sortWithinPartitions("site", "part", "path", "url", "id", F.xxhash64("html"))

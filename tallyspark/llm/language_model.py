@@ -4,7 +4,8 @@ Word pairs are counted over all training texts.  A pair seen c times enters the
 under the levels 0 to log2(c); a worker reads a count back by asking for one level after
 the other until one is missing (Talbot and Osborne 2007).  The probability of a word mixes
 the pair's share with the word's own smoothed share, so that unseen pairs and words keep a
-chance.
+chance.  Counts are read as the least that their level allows, so the chances of all next
+words sum to at most 1, but for pairs that the filter wrongly takes for seen.
 
 Words are separated by ASCII white space and A-Z are lower-cased; each text ends with an
 end mark, which counts as a word and also stands before the first word.  Null counts as an
@@ -80,14 +81,14 @@ def build_filter(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def read_counts(grams: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    """The count of each pair as far as its level tells; 0 if unseen."""
+    """The least count that the level of each pair allows; 0 if unseen."""
     found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
     while len(left):
         held = np.ones(len(left), bool)
         for place in _places(grams[left], level, len(packed) * 8):
             held &= (packed[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
         left = left[held]
-        found[left] = 1.5 * 2.0**level - 0.5
+        found[left] = 2.0**level
         level += 1
     return found
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.language_model import build_filter, fit, read_counts, score
+from tallyspark.llm.language_model import build_filter, fit, read_counts, score, tokens
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -22,8 +22,8 @@ def test_filter_keeps_the_order_of_magnitude():
     packed = build_filter(grams[:10_000], counts)
     read = read_counts(grams, packed)
     level = np.floor(np.log2(counts))
-    assert (read[:10_000] >= 1.5 * 2**level - 0.5).all()  # nothing is lost
-    assert (read[:10_000] > 1.5 * 2**level).mean() < 0.03  # and little is taken for more
+    assert (read[:10_000] >= 2**level).all()  # nothing is lost
+    assert (read[:10_000] > 2**level).mean() < 0.03  # and little is taken for more
     assert (read[10_000:] > 0).mean() < 0.03
 
 
@@ -41,6 +41,17 @@ def test_pairs_seen_once_are_known(spark):
     assert seen["score"] > mixed["score"]
 
 
+def test_chances_of_next_words_sum_to_at_most_one(spark):
+    # Pairs seen 1, 2, 3 and 5 times.
+    texts = ["red fox"] * 5 + ["red owl"] * 3 + ["red hen runs"] * 2 + ["red cat", "fox runs"]
+    model = fit(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA))
+    vocabulary = {word: tokens(word)[0] for text in texts for word in text.split()} | {"unseen": tokens("zebra")[0], "end": tokens("")[0]}
+    for before in vocabulary.values():
+        alone = model.score(np.array([before]), np.array([0]), 0.2)["score"][0]
+        after = [model.score(np.array([before, word]), np.array([0]), 0.2)["score"][0] for word in vocabulary.values()]
+        assert sum(10 ** (score - alone) for score in after) <= 1 + 1e-9
+
+
 def test_base_score_and_word_order(spark):
     draw = random.Random(5)
     line = "the cat sat on the mat and The dog lay by the door".split()
@@ -48,20 +59,20 @@ def test_base_score_and_word_order(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)
     model = fit(docs)
 
-    def tokens(text: str | None) -> list:
+    def split(text: str | None) -> list:
         return [*(text or "").lower().split(" "), None] if text and "\n" not in text else [*(["\x1cé", "x"] if text else []), None]
 
-    counts = Counter(w for t in texts for w in tokens(t))
+    counts = Counter(w for t in texts for w in split(t))
     total = sum(counts.values())
     assert model.total == total
     new = [*texts, "the cat sat on the mat", "mat the on sat cat the", "unseen words"]
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(new)], SCHEMA)
     got = [r["f"] for r in rows.orderBy("doc_id").select(score(F.col("text"), model, rows).alias("f")).collect()]
     for text, found in zip(new, got, strict=True):
-        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(text))
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in split(text))
         assert found["base_score"] == pytest.approx(base)
-        assert found["n_tokens"] == len(tokens(text))
-        assert found["n_known"] == sum(w in counts for w in tokens(text))
+        assert found["n_tokens"] == len(split(text))
+        assert found["n_known"] == sum(w in counts for w in split(text))
         assert math.isfinite(found["score"])
     assert got[-3]["score"] > got[-2]["score"]
 

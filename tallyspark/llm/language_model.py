@@ -59,6 +59,11 @@ def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
 
 
+def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each hash, in the narrowest type, which is sorted fastest."""
+    return (hashes % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+
 def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     """The bits of each pair at a level, in a filter of `size` bits."""
     one = (grams ^ np.uint64(level)) * MIX
@@ -101,13 +106,15 @@ class Model:
     total: int
 
     def score(self, words: np.ndarray, texts: np.ndarray, share: float) -> pd.DataFrame:
-        at = np.searchsorted(self.words, words).clip(max=max(0, len(self.words) - 1))
-        count = np.where(self.words[at] == words, self.counts[at], 0) if len(self.words) else np.zeros(len(words))
+        # Looked up in order, the words need few parts of the large table at a time.
+        every, places = np.unique(words, return_inverse=True)
+        at = np.searchsorted(self.words, every).clip(max=max(0, len(self.words) - 1))
+        count = np.where(self.words[at] == every, self.counts[at], 0)[places] if len(self.words) else np.zeros(len(words))
         own = (count + 1) / (self.total + len(self.words) + 1)
         before = np.roll(count, 1)
         before[texts] = self.counts[np.searchsorted(self.words, END)] if len(self.words) else 0
         grams = pairs(words, texts)
-        part, both = (grams % np.uint64(len(self.filters))).astype(int), np.zeros(len(grams))
+        part, both = _parts(grams, len(self.filters)), np.zeros(len(grams))
         order = np.argsort(part, kind="stable")
         for k, rows in enumerate(np.split(order, np.searchsorted(part[order], np.arange(1, len(self.filters))))):
             both[rows] = read_counts(grams[rows], self.filters[k])
@@ -139,7 +146,7 @@ def fit(docs: DataFrame, text_column: str = "text") -> Model:
             for words, texts in _pieces(frame["text"]):
                 for kind, hashes in enumerate((words, pairs(words, texts))):
                     every, counts = np.unique(hashes, return_counts=True)
-                    part = (every % np.uint64(parts)).astype(int)
+                    part = _parts(every, parts)
                     order = np.argsort(part, kind="stable")
                     cuts = np.searchsorted(part[order], np.arange(1, parts))
                     yield pd.DataFrame(

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,3 +130,42 @@ def need_segments(
         found.select("export_file", "row_no", "survey_code", number.alias("group_no")),
         clean.sparkSession.createDataFrame(table, schema),
     )
+
+
+def reuse_risk(
+    clean: DataFrame, traits: Sequence[str], ratings: Sequence[str], outcome: str, folds: int = 5, spec: Questionnaire = DEFAULT
+) -> DataFrame:
+    """Chance of every user to turn away (outcome 4 or 5), learned from other users' outcomes.
+
+    Users are dealt to folds; the risk of one fold comes from a logistic regression on all
+    others, so nobody's own outcome counts.  It uses each trait's code and the mean of the
+    valid ratings to one decimal.  Users are first counted per fold and combination of
+    these, a table that the questionnaire bounds.  Without any known outcome the risk is 0.5.
+    """
+    codes = [F.when(F.col(c).isin(1, 2, 3, 4, 5), F.col(c)).otherwise(0).cast("int").alias(c) for c in traits]
+    valid = F.filter(F.array(*ratings), lambda v: v.between(1, 5))
+    mean = F.round(F.try_divide(F.aggregate(valid, F.lit(0.0), lambda a, v: a + v), F.size(valid)), 1)
+    fold = F.pmod(F.xxhash64("export_file", "row_no"), F.lit(folds)).cast("int")
+    cell = ["fold", *traits, "rating"]
+    known = F.col(outcome).between(1, 5)
+    each = users(clean, spec).select(
+        "export_file", "row_no", "survey_code", fold.alias("fold"), *codes, F.coalesce(mean, F.lit(0.0)).alias("rating"),
+        F.when(known, (F.col(outcome) >= 4).cast("double")).alias("away"),
+    )
+    # One column per code but the first, one for the rating and one for its absence.
+    shown = {f"{c}_{k}": (F.col(c) == k).cast("double") for c in traits for k in range(1, 6)} | {"unrated": (F.col("rating") == 0).cast("double")}
+    counts = each.groupBy(*cell, "away").agg(F.count(F.lit(1)).cast("double").alias("n")).withColumns(shown)
+    vector = VectorAssembler(inputCols=[*shown, "rating"], outputCol="features")
+    points = materialize(vector.transform(counts.coalesce(1)).select(*cell, "away", "n", "features"))
+    learned = points.where("away IS NOT NULL")
+    cells = points.select(*cell, "features").dropDuplicates(cell)
+    model = LogisticRegression(labelCol="away", weightCol="n", regParam=1e-3, maxIter=100)
+    risks = None
+    for k in range(folds):
+        others, own = learned.where(F.col("fold") != k), cells.where(F.col("fold") == k)
+        if others.isEmpty():
+            found = own.select(*cell, F.lit(0.5).alias("risk"))
+        else:
+            found = model.fit(others).transform(own).select(*cell, vector_to_array("probability")[1].alias("risk"))
+        risks = found if risks is None else risks.unionByName(found)
+    return each.join(F.broadcast(materialize(risks)), cell).select("export_file", "row_no", "survey_code", "risk")

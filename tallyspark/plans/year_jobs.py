@@ -11,12 +11,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import groups, imputation, models, open_answers, release, respondents, significance, weighting
+from tallyspark.operators import groups, imputation, interviews, models, open_answers, release, respondents, significance, weighting
 from tallyspark.plans import jobs
 from tallyspark.session import materialize, new_output_dir
 from tallyspark.sources import exports, files
 from tallyspark.sources.tables import Survey
-from tallyspark.spec import DEFAULT
+from tallyspark.spec import DEFAULT, NON_USER
 
 WAVE = ["survey_code"]
 VALID = replace(DEFAULT, missing_codes=(-9.0, 7.0))
@@ -167,3 +167,29 @@ def filled_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Importance ratings of all users who gave one, gaps filled with expected values."""
     s = Survey(spark, folder)
     return imputation.filled_ratings(s.clean, DEFAULT.items(s.columns, DEFAULT.rating_battery))
+
+
+def suspicious_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's interview with signs that it was filled in carelessly or made up."""
+    s = Survey(spark, folder)
+    compared = [c for c in DEFAULT.numeric_columns(s.columns) if c != DEFAULT.screener and DEFAULT.asked_cohort(c) != NON_USER]
+    return interviews.suspicious_interviews(s.clean, DEFAULT.items(s.columns, DEFAULT.rating_battery), compared)
+
+
+def reuse_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every user is to turn away from the bot, including those who didn't say."""
+    s = Survey(spark, folder)
+    traits = [*DEFAULT.segments, DEFAULT.satisfaction_var]
+    return models.reuse_risk(s.clean, traits, DEFAULT.items(s.columns, DEFAULT.rating_battery), DEFAULT.reuse_var)
+
+
+def open_answer_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open answer sorted into the listed reasons against use, or a new one."""
+    s = Survey(spark, folder)
+    battery = DEFAULT.items(s.columns, DEFAULT.reason_battery)
+    reasons = s.display.where(F.col("var_name").isin(*battery)).select(
+        F.col("var_name").alias("reason"), F.col("display").alias("name"), F.concat_ws(" ", "stripped", "display").alias("label")
+    )
+    # "Other" options are no reasons: they are what the open answer stands for.
+    named = [r[0] for r in reasons.where(~F.lower("label").contains(DEFAULT.other_marker.lower())).select("reason").collect()]
+    return open_answers.code_answers(s.clean, DEFAULT.text_columns[0], reasons, sorted(named))

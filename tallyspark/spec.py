@@ -64,6 +64,7 @@ class Questionnaire:
     rating_battery: str = "A301"
     priority_battery: str = "A302"
     fulfilment_battery: str = "A305"
+    reason_battery: str = "A501"
     # Batteries whose same-label options are summed and "other" options pooled.
     merged_batteries: tuple[str, ...] = ("A203", "A501")
     other_marker: str = "Andere"
@@ -72,6 +73,7 @@ class Questionnaire:
     segments: tuple[str, ...] = ("A601", "A602", "A202")
     frequency_var: str = "A202"
     satisfaction_var: str = "A401"
+    reuse_var: str = "A402"
     categorical_types: tuple[str, ...] = ("NOMINAL", "ORDINAL", "DICHOTOMOUS")
 
     def battery_of(self, column: str) -> str | None:

@@ -1,10 +1,12 @@
 """Find and mask personal data: e-mail and IP addresses, card and phone numbers.
 
 Patterns find values that stand alone.  A character tagger (BiLSTM with CRF
-transitions), trained on labelled spans, adds those that patterns miss because
-numbers run into each other, such as a phone number followed by a card number.
+transitions), trained on labelled spans, adds those that patterns miss: numbers that
+run into each other, such as two card numbers with a blank between, and national
+phone numbers such as (555) 010-9999, which look like many other numbers.
 It reads overlapping windows; what each window finds is reconciled over the whole
-text, must pass the same checks as a pattern's match, and never replaces one.
+text, must stand free of other letters and digits, have the digits and checksum of its
+kind, and never replaces a pattern's match.
 
 Every such value holds a digit or an @, so windows without either can hold none
 and are not read.  Null counts as an empty text.
@@ -34,6 +36,8 @@ NUMBERS = {
     "card": re.compile(r"[0-9]([ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+#: A phone number without a country code: an area code, then one or two groups.
+NATIONAL = re.compile(r"(\([0-9]{2,5}\) ?|[0-9]{3,5}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}")
 DIGIT = re.compile("[0-9]")
 
 WINDOW, STRIDE = 96, 48
@@ -84,7 +88,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def made_up_examples(count: int = 1600, seed: int = 11) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def made_up_examples(count: int = 3000, seed: int = 11) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Labelled texts for training.  All words, addresses and numbers are made up."""
     draw = random.Random(seed)
 
@@ -101,10 +105,15 @@ def made_up_examples(count: int = 1600, seed: int = 11) -> list[tuple[str, list[
 
     def phone() -> str:
         a, b, c = digits(3), digits(3), digits(4)
+        if draw.random() < 0.4:
+            return draw.choice((f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a} {b} {c}", f"0{a} {b}{c}", f"0{a}/{b}{c}", f"(0{a}) {b}{c}"))
         return draw.choice((f"+1 ({a}) {b}-{c}", f"+1 {a} {b} {c}", f"+{digits(2)} {a} {b}{c}", f"+1-{a}-{b}-{c}", f"+1{a}{b}{c}"))
 
+    def account() -> str:
+        return re.sub(r"(.{4})(?=.)", r"\1 ", draw.choice(("DE", "FR", "ES")) + digits(draw.choice((20, 22, 25))))
+
     makers = {
-        "email": lambda: f"{word().strip('üé') or 'a'}.{digits(2)}@{draw.choice(('mail', 'post', 'web'))}{digits(1)}.example.{draw.choice(('com', 'org', 'de'))}",
+        "email": lambda: f"{re.sub('[üé]', '', word()) or 'a'}.{digits(2)}@{draw.choice(('mail', 'post', 'web'))}{digits(1)}.example.{draw.choice(('com', 'org', 'de'))}",
         "ip": lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4)),
         "card": card,
         "phone": phone,
@@ -113,13 +122,15 @@ def made_up_examples(count: int = 1600, seed: int = 11) -> list[tuple[str, list[
         word, word, lambda: word().capitalize() + ".", lambda: digits(draw.randint(1, 13)), lambda: f"{digits(4)}-{digits(2)}-{digits(2)}",
         lambda: f"{digits(1)}.{digits(1)}", lambda: "".join(draw.choices("0123456789abcdef", k=24)), lambda: f"{word()}={digits(5)}{word()}",
         lambda: "AKIA" + "".join(draw.choices("ABCDEFGH0123456789", k=12)), lambda: f"({digits(2)})",
+        account, lambda: f"{digits(1)}-{digits(3)}-{digits(5)}-{digits(1)}", lambda: f"{digits(3)} {digits(2)}",
     )
     made = []
     for _ in range(count):
         text, spans = word()[: draw.randint(0, 9)], []
         while len(text) < WINDOW:
             text += draw.choice("   \n") if text else ""
-            if draw.random() < 0.35:
+            # Often one value follows another at once.
+            if draw.random() < (0.5 if spans and spans[-1][2] == len(text) - 1 else 0.3):
                 kind = draw.choice(KINDS)
                 value = makers[kind]()
                 spans.append((kind, len(text), len(text) + len(value)))
@@ -135,7 +146,7 @@ def _classes(text: str) -> np.ndarray:
     return np.where(codes < 128, CLASS[np.minimum(codes, 127)], 2)  # characters beyond ASCII count as letters
 
 
-def train(examples: list[tuple[str, list[tuple[str, int, int]]]], epochs: int = 5) -> Tagger:
+def train(examples: list[tuple[str, list[tuple[str, int, int]]]], epochs: int = 10) -> Tagger:
     """Fit a tagger; tags are 0 outside, then a first and a following tag per kind."""
     chars, gold = np.zeros((WINDOW, len(examples)), np.uint8), np.zeros((WINDOW, len(examples)), np.int64)
     for n, (text, spans) in enumerate(examples):
@@ -165,13 +176,21 @@ def _tagged(tags: np.ndarray) -> list[tuple[str, int, int]]:
     return [(KINDS[kind[a] - 1], int(a), int(b)) for a, b in zip(edges, [*edges[1:], len(tags)], strict=True) if kind[a]]
 
 
+def _shaped(kind: str, value: str) -> bool:
+    """Whether a tagged value can be of its kind."""
+    if kind == "email":
+        return "@" in value[1:] and DOMAIN.fullmatch(value.rpartition("@")[2]) is not None
+    if kind == "phone" and NATIONAL.fullmatch(value):
+        return len(DIGIT.findall(value)) in (10, 11)
+    return NUMBERS[kind].fullmatch(value) is not None and valid(kind, value)
+
+
 def _reconciled(votes: Counter, base: list[tuple[str, int, int]], text: str) -> list[tuple[str, int, int]]:
     """Spans that most windows agree on, none overlapping another or a pattern's."""
     taken, added = [s[1:] for s in base], []
     for kind, start, end in sorted(votes, key=lambda s: (-votes[s], s[1] - s[2], s)):
-        value = text[start:end]
-        shaped = DOMAIN.fullmatch(value.rpartition("@")[2]) if kind == "email" else NUMBERS[kind].fullmatch(value)
-        if shaped and valid(kind, value) and ("@" in value[1:]) == (kind == "email") and all(end <= a or start >= b for a, b in taken):
+        free = not (text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum())
+        if free and _shaped(kind, text[start:end]) and all(end <= a or start >= b for a, b in taken):
             added.append((kind, start, end))
             taken.append((start, end))
     return added

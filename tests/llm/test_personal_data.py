@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import queries
-from tallyspark.llm.personal_data import KINDS, made_up_examples, mask, pattern_spans, spans, train, valid
+from tallyspark.llm.personal_data import KINDS, find, made_up_examples, mask, pattern_spans, spans, train, valid
 from tallyspark.llm.tagger import Tagger
 
 SCHEMA = "doc_id long, text string, found string"
@@ -85,3 +85,22 @@ def test_job_counts_each_kind(spark, tmp_path):
     rows = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [tuple(r)[1:5] for r in rows] == [(2, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 1)]
     assert rows[0]["spans"] == "email:0:11,email:13:24,ip:29:37" and rows[1]["spans"] == ""
+
+
+def test_tagger_adds_what_patterns_miss():
+    """Learned on some made-up texts, tried on others: values that touch no pattern's match."""
+    learned = train(made_up_examples())
+    held_out = made_up_examples(500, seed=99)
+    right = wrong = missed = 0
+    for (_, gold), found in zip(held_out, find([t for t, _ in held_out], learned), strict=True):
+        base = [s for s in found if s[3]]
+        added = {s[:3] for s in found if not s[3]}
+        open_ = {s for s in gold if s[2] <= 96 and all(s[2] <= b[1] or s[1] >= b[2] for b in base)}
+        right, wrong, missed = right + len(added & open_), wrong + len(added - set(gold)), missed + len(open_ - added)
+    assert right > 200 and wrong <= 0.03 * right and missed <= 0.15 * (right + missed)
+    text = "cards 4111111111111111 4111111111111111 and (555) 010-9999 too"
+    assert [(k, text[a:b]) for k, a, b, _ in find([text], learned)[0]] == [
+        ("card", "4111111111111111"), ("card", "4111111111111111"), ("phone", "(555) 010-9999")
+    ]
+    plain = ["On 2024-01-02 12:00 version 1.2.3 sold 12,500 units (35) for 1200 or 1500", "ISBN 3-16-148410-0", "DE89 3704 0044 0532 0130 00"]
+    assert find(plain, learned) == [[], [], []]

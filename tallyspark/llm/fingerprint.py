@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.tables import free_name
+
 LEXICONS = 64
 NONE = "----"  # stands for a lexicon of which the document has no term
 
@@ -43,10 +45,12 @@ def band(docs: DataFrame, text_column: str = "text", least: float = 0.005, most:
 def add_fingerprint(docs: DataFrame, text_column: str, lexicon: list[int], into: str) -> DataFrame:
     """Add LEXICONS parts of four hex digits each, as one string.
 
-    A term of the band belongs to the lexicon that its hash names.  A document without
-    any term of the band is hashed whole instead, in every part.
+    A term of the band belongs to the lexicon that its hash names.  If a document has no
+    term of the band, all its terms are dealt to the lexicons instead, so that an edit
+    changes only some parts then too.  Texts without terms share one fingerprint.  A
+    column named `into` is replaced; all others stay.
     """
-    every = f"{into}_terms"
+    every = free_name([*docs.columns, into], "terms")
     listed = ",".join(f"{term}L" for term in lexicon) or "NULL"  # as text, since one literal at a time is slow
 
     def hashed(values: Column) -> Column:
@@ -58,11 +62,14 @@ def add_fingerprint(docs: DataFrame, text_column: str, lexicon: list[int], into:
 
     def parts(known: Column) -> Column:
         each = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(LEXICONS - 1)), lambda k: part(known, k)), "")
-        return F.when(F.size(known) > 0, each).otherwise(F.repeat(hashed(F.col(every)), F.lit(LEXICONS)))
+        return F.when(F.size(known) > 0, each).otherwise(F.repeat(hashed(known), F.lit(LEXICONS)))
+
+    def telling(known: Column) -> Column:
+        return F.when(F.size(known) > 0, known).otherwise(F.col(every))
 
     return (
         docs.withColumn(every, terms(F.col(text_column)))
-        .withColumn(into, _once(F.expr(f"filter(`{every}`, t -> t IN ({listed}))"), parts))
+        .withColumn(into, _once(_once(F.expr(f"filter(`{every}`, t -> t IN ({listed}))"), telling), parts))
         .drop(every)
     )
 
@@ -83,24 +90,29 @@ def likeness(one: str, other: str) -> Column:
     return _once(either, share)
 
 
-def with_next(docs: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
-    """Add a struct `next` with these columns of the next document by id; after the last comes the first.
+def with_next(docs: DataFrame, id_column: str, columns: list[str], into: str = "next") -> DataFrame:
+    """Add a struct with these columns of the next document by id; after the last comes the first.
 
     Documents are dealt into ranges of ids, as many as there are shuffle partitions.
     The first document of a range is copied to the range before, so that each range
-    can be sorted alone.  Null ids come first; equal ids are ordered by a hash.
+    can be sorted alone.  Null ids come first; equal ids are ordered by a hash.  A column
+    named `into` is replaced; all others stay.
     """
+    at = free_name([*docs.columns, into], "at")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63) + 1))
     shares = [k / ranges for k in range(1, ranges)] or [0.5]
-    found = docs.select(key.alias("k")).agg(F.min("k"), F.percentile_approx("k", shares, 10_000)).first()
-    if found[0] is None:
-        return docs.withColumn("next", F.struct(*columns))
-    bounds = sorted({found[0], *found[1]})
+    keys = docs.select(key.alias("k"))
+    cuts = keys.agg(F.percentile_approx("k", shares, 10_000)).first()[0]
+    if cuts is None:
+        return docs.withColumn(into, F.struct(*columns))
+    # Percentiles are rounded for large ids; each range begins at the least id that is really there.
+    beyond = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda b: b <= F.col("k")))
+    bounds = sorted(r[0] for r in keys.groupBy(beyond).agg(F.min("k")).select(F.col("min(k)")).collect())
     starts = F.array(*map(F.lit, bounds))
     own = F.size(F.filter(starts, lambda b: b <= key)) - 1
-    before = F.struct(F.pmod(own - 1, F.lit(len(bounds))).alias("range"), (key == found[0]).alias("wraps"), F.lit(True).alias("copy"))
+    before = F.struct(F.pmod(own - 1, F.lit(len(bounds))).alias("range"), (key == bounds[0]).alias("wraps"), F.lit(True).alias("copy"))
     itself = F.struct(own.alias("range"), F.lit(False).alias("wraps"), F.lit(False).alias("copy"))
-    spread = docs.withColumn("at_", F.explode(F.when(F.array_contains(starts, key), F.array(itself, before)).otherwise(F.array(itself))))
-    order = Window.partitionBy("at_.range").orderBy("at_.wraps", key, F.xxhash64(*columns), "at_.copy")
-    return spread.withColumn("next", F.lead(F.struct(*columns)).over(order)).where(~F.col("at_.copy")).drop("at_")
+    spread = docs.withColumn(at, F.explode(F.when(F.array_contains(starts, key), F.array(itself, before)).otherwise(F.array(itself))))
+    order = Window.partitionBy(f"{at}.range").orderBy(f"{at}.wraps", key, F.xxhash64(*columns), f"{at}.copy")
+    return spread.withColumn(into, F.lead(F.struct(*columns)).over(order)).where(~F.col(f"{at}.copy")).drop(at)

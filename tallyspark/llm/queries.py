@@ -24,8 +24,11 @@ from tallyspark.llm.tables import fold, read
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix of one and a half passes takes of each document, sources weighing 5, 2, 1."""
-    mixed = source_mix.mix(read(spark, folder, "documents"))
+    """How many words a mix of one and a half passes takes of each document, sources weighing 5, 2, 1.
+
+    Within a source, long documents are taken more often than short ones.
+    """
+    mixed = source_mix.mix(read(spark, folder, "documents"), document_weight=source_mix.length_weight(F.col("text")))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
 
 
@@ -46,8 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat ten words in a row of a test item."""
     docs = read(spark, folder, "documents")
-    found = benchmark_overlap.overlap(F.col("text"), read(spark, folder, "benchmark"), "item_id", "text")
-    rows = docs.select("doc_id", found.alias("found"))
+    rows = benchmark_overlap.with_overlap(docs, read(spark, folder, "benchmark"), into="found")
     return rows.select(
         "doc_id",
         "found.n_words",

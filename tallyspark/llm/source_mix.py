@@ -34,6 +34,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(NOT_SPACE)), F.lit(0)).cast("long")
 
 
+def length_weight(text: Column) -> Column:
+    """The number of digits of a text's length: a text ten times as long weighs one more."""
+    return F.length(F.length(text).cast("string"))
+
+
 def fill(table: DataFrame, keys: list[str], weight: str, cap: str, total: str, out: str) -> DataFrame:
     """Share `total` among the rows of each key by weight, no row above its cap.
 
@@ -79,7 +84,7 @@ def mix(
     epochs: float = 1.5,
     max_copies: int = 2,
     id_column: str = "doc_id",
-    document_weight: str | None = None,
+    document_weight: str | Column | None = None,
     seed: int = 17,
     into: str = "mix",
 ) -> DataFrame:
@@ -87,11 +92,13 @@ def mix(
 
     Adds one struct column, named by `into` (a column of that name is replaced): size and taken (words), copies, source_size,
     target.  `epochs` is the size of the mix in passes over all words.
-    `document_weight` names a column of weights with few distinct values; null
+    `document_weight` is a column of weights with few distinct values, to which the
+    copies of a document are in proportion within its source, up to `max_copies`; null
     and negative weights count as 0.  Nulls in `source` form a source of their
     own, which comes last; documents without words are never taken.
     """
-    weight = F.greatest(F.lit(0.0), F.coalesce(F.col(document_weight).cast("double"), F.lit(0.0))) if document_weight else F.lit(1.0)
+    given = F.lit(1.0) if document_weight is None else F.col(document_weight) if isinstance(document_weight, str) else document_weight
+    weight = F.greatest(F.lit(0.0), F.coalesce(given.cast("double"), F.lit(0.0)))
     row = F.struct(
         word_count(F.col("text")).alias("size"),
         weight.alias("weight"),

@@ -5,9 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from pyspark.sql import functions as F
-
-from tallyspark.llm.benchmark_overlap import drop_contaminated, overlap
+from tallyspark.llm.benchmark_overlap import drop_contaminated, with_overlap
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ITEMS = "item_id string, text string, n_hit int"
@@ -40,7 +38,7 @@ def test_hits_equal_every_window(spark):
     texts = [None, "", "...", "MOON!", *(" ".join(made[k : k + 60]) for k in range(0, 3000, 45))]
     docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate(texts)], DOCS)
     bench = spark.createDataFrame(items, ITEMS)
-    rows = docs.select("doc_id", "text", overlap(F.col("text"), bench, "item_id", "text").alias("o")).collect()
+    rows = with_overlap(docs, bench, into="o").collect()
     for r in rows:
         assert (r["o"]["n_words"], r["o"]["n_hit"], r["o"]["items"]) == _expected(r["text"], items)
         marked = " ".join(r["text"][s["start"] : s["end"]] for s in r["o"]["spans"] or [])
@@ -54,3 +52,17 @@ def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "sun and moon", "a")], DOCS)
     assert drop_contaminated(docs, spark.createDataFrame([], ITEMS)).count() == 1
     assert drop_contaminated(docs.limit(0), spark.createDataFrame([("a", "sun", 1)], ITEMS)).count() == 0
+
+
+def test_several_automata_find_what_one_finds(spark):
+    draw = random.Random(5)
+    made = [draw.choice(["Sun", "moon", "é-toile", "4x", "Ärger", "rain"]) for _ in range(900)]
+    # Items that overlap each other by half, so that hits of different automata meet in the texts.
+    items = [(f"i{k}", " ".join(made[k * 10 : k * 10 + 20]), 1) for k in range(40)] + [(None, "moon rain", 1), ("i3", None, 1)]
+    texts = [None, "", "fog", *(", ".join(made[k : k + 50]) for k in range(0, 850, 35))]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate(texts)] + [(4, texts[4], "a")], DOCS)
+    bench = spark.createDataFrame(items, ITEMS)
+    one = with_overlap(docs, bench).orderBy("doc_id").collect()
+    size = sum(len((i[1] or "").encode()) for i in items)
+    assert with_overlap(docs, bench, max_mb=size / 2.5e6).orderBy("doc_id").collect() == one
+    assert max(len(r["overlap"]["items"]) for r in one) > 3

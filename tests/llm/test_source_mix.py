@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import pytest
 
-from tallyspark.llm.source_mix import expand, mix
+from pyspark.sql import functions as F
+
+from tallyspark.llm.source_mix import expand, length_weight, mix
 
 SCHEMA = "doc_id long, text string, source string, mix string, plan_ int"
 
@@ -49,5 +51,27 @@ def test_words_of_each_source_come_near_the_target(spark):
     assert repeated.count() == sum(again.values())
 
 
+def test_copies_are_in_proportion_to_document_weights(spark):
+    # Made-up texts of 5 to 5000 letters; those ten times as long weigh one more.
+    rows = [(k, " ".join(["word"] * 10 ** (k % 4)) + " x" * (k % 3), "ab"[k % 5 == 0], "x", 1) for k in range(4000)]
+    got = mix(spark.createDataFrame(rows, SCHEMA), document_weight=length_weight(F.col("text"))).collect()
+    for source in "ab":
+        own = [r for r in got if r["source"] == source]
+        target = own[0]["mix"]["target"]
+        assert abs(sum(r["mix"]["taken"] for r in own) - target) <= 1002
+        words, copies = defaultdict(int), defaultdict(list)
+        for r in own:
+            digits = len(str(len(r["text"])))
+            words[digits] += r["mix"]["size"]
+            copies[digits].append(r["mix"]["copies"])
+        # The level at which copies of weight times level, at most 2, make up the target; by halving.
+        low, high = 0.0, 2.0
+        for _ in range(60):
+            level = (low + high) / 2
+            low, high = (level, high) if sum(n * min(2, d * level) for d, n in words.items()) < target else (low, level)
+        for digits, taken in copies.items():
+            assert sum(taken) / len(taken) == pytest.approx(min(2, digits * level), abs=0.12)
+
+
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -27,12 +27,13 @@ def _star(edges: DataFrame, large: bool, count: int = 0) -> DataFrame:
     least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
     least = least.select(F.col("a").alias("at"), F.least("a", "least").alias("least"), "n")
     at = F.col("a") == F.col("at")
-    hot = materialize(least.where(F.col("n") > max(HOT_EDGES, HOT_SHARE * count))) if large else None
-    if hot is None or hot.isEmpty():
-        met = both.join(least, at)
+    hot = least.where(F.col("n") > max(HOT_EDGES, HOT_SHARE * count)).collect() if large else []
+    if hot:
+        near = F.broadcast(edges.sparkSession.createDataFrame(hot, least.schema))
+        others = both.join(near, at, "left_anti")
+        met = both.join(near, at).unionByName(others.join(least, at))
     else:
-        others = both.join(F.broadcast(hot.select("at")), at, "left_anti")
-        met = both.join(F.broadcast(hot), at).unionByName(others.join(least, at))
+        met = both.join(least, at)
     if large:
         out = met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

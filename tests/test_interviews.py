@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -68,6 +70,16 @@ def test_suspicious_interviews_with_many_near_copies(spark):
     assert max(r["near_copies"] for r in got) > 20
 
 
+def _sent_whole(df) -> list[str]:
+    """Joins by interview, person or pattern for which one side goes whole to every worker."""
+    joins = re.findall(r"BroadcastHashJoin \[[^\]]*\]", df._jdf.queryExecution().executedPlan().toString())
+    return [join for join in joins if re.search("row_no|person|pattern", join)]
+
+
+def test_patterns_of_answers_are_not_sent_whole(spark, small):
+    assert not _sent_whole(year_jobs.suspicious_interviews(spark, small))
+
+
 def _hit_rate(score: pd.Series, away: pd.Series) -> float:
     ranks, n = score.rank(), away.sum()
     return (ranks[away].sum() - n * (n + 1) / 2) / (n * (len(away) - n))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import materialize
+from tallyspark.session import by_shuffle, materialize
 from tallyspark.spec import DEFAULT, Questionnaire
 
 
@@ -93,28 +93,28 @@ def code_answers(
     total = answers.where(F.size("found") > 0).count()
     listed = reasons.where(F.col("reason").isin(*items))
     speaking = materialize(reason_words(words, listed.select("reason", distinct_words("label").alias("words")), items, total))
-    scored = words.select(*key, "word").join(speaking, "word").groupBy(*key, "reason").agg(
+    scored = words.select(*key, "word").join(by_shuffle(speaking), "word").groupBy(*key, "reason").agg(
         F.sum("weight").alias("score"), F.max(F.struct("weight", "word")).alias("top")
     )
     best = scored.groupBy(*key).agg(F.max(F.struct("score", "reason", F.col("top.word").alias("word"))).alias("best"))
     coded = materialize(best.select(*key, "best.*"))
-    left = words.select(*key, "word").join(coded.select(*key), key, "left_anti")
+    left = words.select(*key, "word").join(by_shuffle(coded.select(*key)), key, "left_anti")
     spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("all")).where((F.col("all") <= common * total) & (F.length("word") > 3))
-    themes = left.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support).join(spread, "word")
-    themed = materialize(left.join(themes.select("word", "n"), "word"))
+    themes = left.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support).join(by_shuffle(spread), "word")
+    themed = materialize(left.join(by_shuffle(themes.select("word", "n")), "word"))
 
     def leading(candidates: DataFrame) -> DataFrame:
         return candidates.groupBy(*key).agg(F.max(F.struct("n", F.length("word"), "word")).alias("theme"))
 
     # Only themes that lead in enough answers stay; the other answers choose again among these.
     kept = leading(themed).groupBy(F.col("theme.word").alias("word")).count().where(F.col("count") >= support)
-    new = leading(themed.join(kept.select("word"), "word"))
+    new = leading(themed.join(by_shuffle(kept.select("word")), "word"))
     name = F.coalesce("name", "theme.word")
     kind = F.when(F.col("reason").isNotNull(), "listed").when(F.col("theme").isNotNull(), "new").when(F.size("found") > 0, "single").otherwise("unclear")
     return (
         answers.select(*key, "survey_code", "found")
-        .join(coded, key, "left")
-        .join(new, key, "left")
+        .join(by_shuffle(coded), key, "left")
+        .join(by_shuffle(new), key, "left")
         .join(F.broadcast(listed.select("reason", "name")), "reason", "left")
         .select(*key, "survey_code", kind.alias("kind"), F.col("reason").alias("item"), name.alias("reason"), F.coalesce("word", "theme.word").alias("word"), "score")
     )

@@ -80,6 +80,10 @@ def test_patterns_of_answers_are_not_sent_whole(spark, small):
     assert not _sent_whole(year_jobs.suspicious_interviews(spark, small))
 
 
+def test_open_answers_are_not_sent_whole(spark, small):
+    assert not _sent_whole(year_jobs.open_answer_codes(spark, small))
+
+
 def _hit_rate(score: pd.Series, away: pd.Series) -> float:
     ranks, n = score.rank(), away.sum()
     return (ranks[away].sum() - n * (n + 1) / 2) / (n * (len(away) - n))

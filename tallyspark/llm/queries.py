@@ -132,18 +132,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 chance of every document under a model learned from six sevenths of them."""
-    docs = read(spark, folder, "documents")
-    model = language_model.fit(docs.where(fold("doc_id", 7) != 2))
-    rows = docs.select("doc_id", language_model.score(F.col("text"), model, docs).alias("found"))
-    return rows.select(
-        "doc_id",
-        (fold("doc_id", 7) == 2).alias("held_out"),
-        "found.n_tokens",
-        "found.n_known",
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        "found.base_score",
-        "found.score",
-    )
+    rows = language_model.corpus_scores(read(spark, folder, "documents"), learn=fold("doc_id", 7) != 2)
+    return rows.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.language_model import build_filter, fit, read_counts, score, tokens
+from tallyspark.llm import language_model
+from tallyspark.llm.language_model import build_filter, corpus_scores, fit, read_counts, score, tokens
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -81,3 +82,28 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a text", "x")], SCHEMA)
     found = docs.select(score(F.col("text"), fit(docs.limit(0)), docs).alias("f")).first()["f"]
     assert (found["n_tokens"], found["n_known"], found["base_score"]) == (3, 0, 0.0)
+
+
+def test_a_corpus_is_scored_without_gathering_its_words(spark, monkeypatch):
+    """Each score equals that of a model held in one place, which the driver must not build."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("the cat sat on a mat and Dogs lay by doors".split(), k=draw.randrange(30))) + f" w{k % 37}" for k in range(300)] + [None, "", None]
+    docs = spark.createDataFrame([(k // 2, t, "x") for k, t in enumerate(texts)], SCHEMA).repartition(3)
+    learn = F.col("doc_id") % 3 != 0
+    model = fit(docs.where(learn))
+    want = docs.select("doc_id", score(F.col("text"), model, docs).alias("f")).select("doc_id", "f.*").collect()
+    monkeypatch.setattr(language_model, "fit", None)
+    monkeypatch.setattr(language_model, "PIECE", 100)
+    found = corpus_scores(docs, learn)
+    assert {r["train_tokens"] for r in found.collect()} == {model.total}
+    got = found.drop("train_tokens").collect()
+    assert len(got) == len(texts)
+    for a, b in zip(sorted(got), sorted(want), strict=True):
+        assert tuple(a) == pytest.approx(tuple(b))
+
+
+def test_corpus_without_texts_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a text", "x")], SCHEMA)
+    found = corpus_scores(docs, F.lit(False)).first()
+    assert (found["n_tokens"], found["n_known"], found["train_tokens"], found["base_score"]) == (3, 0, 0, 0.0)
+    assert corpus_scores(docs.limit(0), F.lit(True)).count() == 0

@@ -58,15 +58,22 @@ def _order_struct(*payload) -> F.Column:
     )
 
 
-def latest_submission(clean: DataFrame) -> DataFrame:
-    """One answer row per (survey_code, respondent key): the latest one."""
-    keyed = keyed_answers(clean)
+def latest_submission(clean: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """One answer row per (survey_code, respondent key): the latest one.
+
+    ``landed`` has the same answers, but may repeat rows that landed again.  Copies are equal,
+    so the latest row can be picked from it directly: whole answers are then shuffled once
+    instead of twice, and only their keys are taken from ``clean``, to count submissions.
+    """
     cols = clean.columns
     payload = F.struct(*[F.col(c) for c in cols]).alias("row")
-    picked = keyed.groupBy("survey_code", "respondent_key").agg(
-        F.max(_order_struct(payload)).alias("w"),
-        F.count(F.lit(1)).alias("submissions"),
-    )
+    key = ["survey_code", "respondent_key"]
+    rows = keyed_answers(clean if landed is None else landed)
+    answers = rows.select(*key, _order_struct(payload).alias("w"), F.lit(int(landed is None)).alias("n"))
+    if landed is not None:
+        counted = keyed_answers(clean).select(*key, F.lit(1).alias("n"))
+        answers = answers.unionByName(counted, allowMissingColumns=True)
+    picked = answers.groupBy(*key).agg(F.max("w").alias("w"), F.sum("n").alias("submissions"))
     return picked.select(
         *[F.col(f"w.row.{c}").alias(c) for c in cols],
         "respondent_key",

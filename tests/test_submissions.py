@@ -41,3 +41,8 @@ def test_rows_that_landed_again_are_one_submission(spark, code):
 
 def test_whole_answers_are_shuffled_once(spark, small):
     assert "first(A502" not in plan_lines(spark, jobs.latest_submission(spark, small))
+
+
+def test_frequencies_per_respondent_read_only_single_questions(spark, small):
+    plan = plan_lines(spark, jobs.deduplicated_frequencies(spark, small))
+    assert "A401" in plan and "A301_01" not in plan

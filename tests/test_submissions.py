@@ -46,3 +46,7 @@ def test_whole_answers_are_shuffled_once(spark, small):
 def test_frequencies_per_respondent_read_only_single_questions(spark, small):
     plan = plan_lines(spark, jobs.deduplicated_frequencies(spark, small))
     assert "A401" in plan and "A301_01" not in plan
+
+
+def test_long_answers_find_the_battery_without_splitting_text(spark, small):
+    assert "split(" not in plan_lines(spark, jobs.long_answers(spark, small))

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from tallyspark.operators import significance
 from tallyspark.plans import jobs
-from tallyspark.session import new_output_dir
+from tallyspark.session import HUGE_METHOD, new_output_dir
 from tallyspark.sources.exports import users, valid_answers
 from tallyspark.sources.tables import Survey
 from tallyspark.spec import DEFAULT
@@ -26,6 +26,27 @@ def test_users_are_chosen_before_the_shuffle(spark, small):
     assert plan.index("Aggregate") < plan.index("Filter") and "Filter" not in plan[: plan.index("Aggregate")]
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_answers_are_dealt_out_before_copies_are_dropped(spark, small):
+    """An aggregate in the scan would hold nearly all rows of its split in memory."""
+    plan = _plan(users(Survey(spark, small).clean))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_long_generated_methods_are_avoided_unless_the_session_says_otherwise(spark, small):
+    before = spark.conf.get(HUGE_METHOD)
+    try:
+        for own, expected in (("65535", "8000"), ("20000", "20000")):
+            spark.conf.set(HUGE_METHOD, own)
+            Survey(spark, small).clean
+            assert spark.conf.get(HUGE_METHOD) == expected
+    finally:
+        spark.conf.set(HUGE_METHOD, before)
+
+
 def test_missing_codes_and_users_without_a_segment_value_are_left_out(spark):
     # Answers made up for the test: A101, A601, A602, A202, A301_01.
     rows = [(1.0, 1.0, 1.0, 1.0, -9.0), (1.0, 2.0, 1.0, 7.0, 2.0), (1.0, None, 2.0, 1.0, 7.0), (2.0, 1.0, 1.0, 1.0, 3.0)]

@@ -36,6 +36,13 @@ def test_answers_are_dealt_out_before_copies_are_dropped(spark, small):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
 
 
+def test_copies_of_whole_answers_are_found_without_sorting(spark, small):
+    s = Survey(spark, small)
+    assert "Sort" not in _plan(s.whole)
+    whole, clean = (sorted(map(str, df.collect())) for df in (s.whole, s.clean))
+    assert whole == clean and whole
+
+
 def test_long_generated_methods_are_avoided_unless_the_session_says_otherwise(spark, small):
     before = spark.conf.get(HUGE_METHOD)
     try:

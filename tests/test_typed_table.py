@@ -36,6 +36,15 @@ def test_answers_are_dealt_out_before_copies_are_dropped(spark, small):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
 
 
+def _tally_plan(spark, folder: str, by: list[str]) -> str:
+    plan = _plan(jobs._tallies(Survey(spark, folder), [DEFAULT.priority_battery, DEFAULT.fulfilment_battery], by))
+    return plan[plan.rindex("Exchange"):]
+
+
+def test_scans_for_the_gaps_of_a_wave_hold_no_answers(spark, small):
+    assert "Aggregate" not in _tally_plan(spark, small, jobs.WAVE)
+
+
 def test_copies_of_whole_answers_are_found_without_sorting(spark, small):
     s = Survey(spark, small)
     assert "Sort" not in _plan(s.whole)

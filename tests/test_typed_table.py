@@ -45,6 +45,10 @@ def test_scans_for_the_gaps_of_a_wave_hold_no_answers(spark, small):
     assert "Aggregate" not in _tally_plan(spark, small, jobs.WAVE)
 
 
+def test_scans_for_the_pooled_comparison_hold_no_answers(spark, small):
+    assert "Aggregate" not in _tally_plan(spark, small, jobs.POOLED)
+
+
 def test_copies_of_whole_answers_are_found_without_sorting(spark, small):
     s = Survey(spark, small)
     assert "Sort" not in _plan(s.whole)

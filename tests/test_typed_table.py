@@ -49,6 +49,11 @@ def test_scans_for_the_pooled_comparison_hold_no_answers(spark, small):
     assert "Aggregate" not in _tally_plan(spark, small, jobs.POOLED)
 
 
+def test_partitions_for_the_gaps_of_a_wave_are_not_merged(spark, small):
+    """Merged up to 64 MB of compressed answers, they would take some twenty times that in memory."""
+    assert "REPARTITION_BY_NUM" in _tally_plan(spark, small, jobs.WAVE)
+
+
 def test_copies_of_whole_answers_are_found_without_sorting(spark, small):
     s = Survey(spark, small)
     assert "Sort" not in _plan(s.whole)

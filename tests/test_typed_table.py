@@ -72,6 +72,12 @@ def test_long_generated_methods_are_avoided_unless_the_session_says_otherwise(sp
         spark.conf.set(HUGE_METHOD, before)
 
 
+def test_wide_tables_are_not_read_in_one_long_method(spark, small):
+    """Spark marks steps that share a generated method with a star."""
+    rows = Survey(spark, small).export_rows
+    assert "*(" not in _plan(rows) and "*(" in _plan(rows.select("export_file", "row_no"))
+
+
 def test_missing_codes_and_users_without_a_segment_value_are_left_out(spark):
     # Answers made up for the test: A101, A601, A602, A202, A301_01.
     rows = [(1.0, 1.0, 1.0, 1.0, -9.0), (1.0, 2.0, 1.0, 7.0, 2.0), (1.0, None, 2.0, 1.0, 7.0), (2.0, 1.0, 1.0, 1.0, 3.0)]

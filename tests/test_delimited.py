@@ -9,6 +9,7 @@ import pytest
 
 from tallyspark.sources.codebooks import read_variable_codebook, variable_catalogue
 from tallyspark.sources.delimited import LATIN1, UTF8, UTF16_LE, file_encodings, read_delimited
+from tallyspark.sources.records import Form
 
 # Made-up codebook lines for the test, with umlauts so a wrong charset shows.
 HEADER = "line_no\tvar_name\tlabel\tvar_type\n"
@@ -144,3 +145,21 @@ def test_files_read_in_many_splits(spark, tmp_path):
 def test_a_quote_within_a_field_is_text(spark, tmp_path):
     _write(tmp_path, "a.tsv", 'no\tsize\n1\t5" wide\n2\t6\n', "utf-8")
     assert sorted(tuple(r)[:2] for r in read_delimited(spark, str(tmp_path)).collect()) == [("1", '5" wide'), ("2", "6")]
+
+
+def test_many_records_are_parsed_at_once_like_each_alone():
+    form = Form(UTF8, "\t")
+    # Made-up records for the test.
+    records = ['"a\tb"\t\t""', '"say ""no"""\t5" wide\t', '\t"x\ny"\tü', "1\t2\t3\r"]
+    columns = form.table([r.encode() for r in records], 3)
+    assert [list(row) for row in zip(*(c.to_pylist() for c in columns), strict=True)] == [form.values(r.encode()) for r in records]
+    assert form.table([b"1\t2\t3", b"1\t2"], 3) is None
+
+
+def test_the_state_after_many_lines_is_found_from_the_last_ones(monkeypatch):
+    # Made-up lines for the test; the last two begin a field that does not end.
+    lines = [b'"a"\t"b"'] * 500 + [b'"a"\t"b', b"c"]
+    asked, after = [], Form.after
+    monkeypatch.setattr(Form, "after", lambda self, line, state: asked.append(line) or after(self, line, state))
+    assert [Form(UTF8, "\t").after_all(lines, state) for state in (0, 1)] == [1, 1]
+    assert len(asked) < 20

@@ -54,6 +54,10 @@ def test_partitions_for_the_gaps_of_a_wave_are_not_merged(spark, small):
     assert "REPARTITION_BY_NUM" in _tally_plan(spark, small, jobs.WAVE)
 
 
+def test_partitions_for_the_pooled_comparison_are_not_merged(spark, small):
+    assert "REPARTITION_BY_NUM" in _tally_plan(spark, small, jobs.POOLED)
+
+
 def test_copies_of_whole_answers_are_found_without_sorting(spark, small):
     s = Survey(spark, small)
     assert "Sort" not in _plan(s.whole)
